@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions.columns import (day_diff, is_weekend, ln1p, round_half_away,
                                         spend_tier, utc_date)
+from martlens.operators.stats import describe, skewness
 from martlens.plans.star import order_items_clean, products_clean
 from martlens.session import work_dir
 from martlens.sources.raw import Shop
@@ -337,3 +338,20 @@ def spend_tier_table(rfm: DataFrame, cuts=(80.0, 130.0, 150.0), key: str = "cust
 def spend_tier_job(spark, source_dir):
     shop = Shop(spark, source_dir)
     return spend_tier_table(customer_rfm(shop.orders, shop.items))
+
+
+# --------------------------------------------------------------------------- profiles
+
+_NOT_NUMERIC = {"customer_id", "first_order_date", "last_order_date", "favourite_category",
+                "preferred_payment"}
+SKEW_COLUMNS = ("recency_days", "frequency", "monetary", "avg_order_value", "log_frequency",
+                "log_monetary", "log_avg_order_value", "log_recency")
+
+
+def feature_describe_job(spark, source_dir):
+    store = feature_store(spark, source_dir)
+    return describe(store, [c for c in store.columns if c not in _NOT_NUMERIC])
+
+
+def feature_skewness_job(spark, source_dir):
+    return skewness(feature_store(spark, source_dir), SKEW_COLUMNS)

@@ -19,6 +19,8 @@ JOBS = {
     "customer_freight_ratio": features.customer_freight_ratio_job,
     "spend_tier": features.spend_tier_job,
     "customer_feature_store": features.customer_feature_store_job,
+    "feature_describe": features.feature_describe_job,
+    "feature_skewness": features.feature_skewness_job,
 }
 
 
