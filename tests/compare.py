@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -24,6 +25,8 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 def _canon(value, digits: int):
     if value is None:
         return None
+    if isinstance(value, decimal.Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return None
