@@ -146,3 +146,24 @@ def hyp2f1(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray,
             active[idx] = np.abs(t) > tol * np.abs(total[idx])
         k += 1
     return total
+
+
+# Lanczos approximation (g = 7, nine coefficients), the standard published set.
+_LANCZOS_G = 7.0
+_LANCZOS = (0.99999999999980993, 676.5203681218851, -1259.1392167224028,
+            771.32342877765313, -176.61502916214059, 12.507343278686905,
+            -0.13857109526572012, 9.9843695780195716e-6, 1.5056327351493116e-7)
+
+
+def lgamma_vec(x: np.ndarray) -> np.ndarray:
+    """log Gamma(x) for x > 0, vectorised (Lanczos; about 1e-15 relative)."""
+    x = np.asarray(x, dtype=float)
+    small = x < 0.5
+    z = np.where(small, 1.0 - x, x) - 1.0
+    acc = np.full_like(z, _LANCZOS[0])
+    for i, coef in enumerate(_LANCZOS[1:], start=1):
+        acc = acc + coef / (z + i)
+    t = z + _LANCZOS_G + 0.5
+    big = 0.5 * np.log(2 * np.pi) + (z + 0.5) * np.log(t) - t + np.log(acc)
+    reflected = np.log(np.pi / np.abs(np.sin(np.pi * x))) - big
+    return np.where(small, reflected, big)
