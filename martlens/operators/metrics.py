@@ -16,20 +16,22 @@ from pyspark.sql import functions as F
 from martlens.operators.ranking import with_running_sums
 
 
-def score_counts(frame: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """One row per distinct score: positives ``pos`` and negatives ``neg``."""
+def score_counts(frame: DataFrame, label: str = "label", score: str = "score",
+                 group_cols: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct score (per group): positives ``pos`` and negatives ``neg``."""
     rows = frame.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-    return rows.groupBy(F.col(score).cast("double").alias("score")).agg(
+    return rows.groupBy(*group_cols, F.col(score).cast("double").alias("score")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"))
 
 
-def cumulative_desc(frame: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def cumulative_desc(frame: DataFrame, label: str = "label", score: str = "score",
+                    group_cols: Sequence[str] = ()) -> DataFrame:
     """Distinct scores, descending, with positives/negatives at or above each score."""
-    counts = score_counts(frame, label, score)
-    run = with_running_sums(counts, [F.col("score").desc()], ["pos", "neg"],
+    counts = score_counts(frame, label, score, group_cols)
+    run = with_running_sums(counts, [F.col("score").desc()], ["pos", "neg"], group_cols,
                             pos="_rank", count="_k")
-    return run.select("score", "pos", "neg", F.col("cum_pos").alias("tp"),
+    return run.select(*group_cols, "score", "pos", "neg", F.col("cum_pos").alias("tp"),
                       F.col("cum_neg").alias("fp"), F.col("total_pos").alias("n_pos"),
                       F.col("total_neg").alias("n_neg"))
 
@@ -47,12 +49,15 @@ def roc_auc(frame: DataFrame, label: str = "label", score: str = "score") -> Dat
         F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"))
 
 
-def average_precision(frame: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def average_precision(frame: DataFrame, label: str = "label", score: str = "score",
+                      group_cols: Sequence[str] = ()) -> DataFrame:
     """Sum over distinct descending thresholds of (recall step) * precision."""
-    cum = cumulative_desc(frame, label, score)
+    cum = cumulative_desc(frame, label, score, group_cols)
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))
-    agg = cum.agg(F.sum(F.col("pos") * precision).alias("s"), F.max("n_pos").alias("n_pos"))
-    return agg.select(F.when(F.col("n_pos") > 0, F.col("s") / F.col("n_pos")).alias("ap"))
+    agg = cum.groupBy(*group_cols).agg(F.sum(F.col("pos") * precision).alias("s"),
+                                       F.max("n_pos").alias("n_pos"))
+    return agg.select(*group_cols,
+                      F.when(F.col("n_pos") > 0, F.col("s") / F.col("n_pos")).alias("ap"))
 
 
 def roc_curve(frame: DataFrame, label: str = "label", score: str = "score") -> DataFrame:

@@ -20,7 +20,7 @@ from martlens.functions.columns import (day_diff, is_weekend, ln1p, round_half_a
                                         spend_tier, utc_date)
 from martlens.operators.stats import describe, skewness
 from martlens.plans.star import order_items_clean, products_clean
-from martlens.session import work_dir
+from martlens.session import materialize
 from martlens.sources.raw import Shop
 
 DELIVERED = "delivered"
@@ -266,26 +266,29 @@ def assert_no_nulls(frame: DataFrame) -> None:
                          + ", ".join(f"{r['column_name']}={r['nulls']}" for r in remaining))
 
 
-def build_feature_store(shop: Shop, target: str, key: str = "customer_id") -> DataFrame:
-    """Fold, transform and impute; gate on nulls; write; read back and check.
+def build_feature_store(shop: Shop, key: str = "customer_id"):
+    """Fold, transform and impute; the checks run on the written table.
 
-    Returns the written table, so later stages start from files, not lineage.
+    Returns ``(frame, check)`` for :func:`martlens.session.materialize`: the
+    check fails on any remaining null and on a row count that differs from
+    the RFM base after reload.
     """
     store = impute_features(folded_features(shop, key))
-    store.write.mode("overwrite").parquet(target)
-    written = shop.spark.read.parquet(target)
-    assert_no_nulls(written)
-    expected = customer_rfm(shop.orders, shop.items,
-                            shop.customers if key != "customer_id" else None, key).count()
-    if written.count() != expected:
-        raise ValueError("feature table row count differs from the RFM base after reload")
-    return written
+    base = customer_rfm(shop.orders, shop.items,
+                        shop.customers if key != "customer_id" else None, key)
+
+    def check(written: DataFrame) -> None:
+        assert_no_nulls(written)
+        if written.count() != base.count():
+            raise ValueError("feature table row count differs from the RFM base after reload")
+
+    return store, check
 
 
 def feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer feature table of a source folder, built once per folder."""
-    target = work_dir(spark, source_dir, "customer_features")
-    return build_feature_store(Shop(spark, source_dir), target)
+    """The customer feature table of a source folder, built once per application."""
+    return materialize(spark, source_dir, "customer_features",
+                       lambda: build_feature_store(Shop(spark, source_dir)))
 
 
 # --------------------------------------------------------------------------- jobs

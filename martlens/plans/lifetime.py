@@ -26,7 +26,7 @@ from martlens.operators.fitting import minimise_penalised
 from martlens.operators.ranking import exact_quantiles, with_positions
 from martlens.operators.stats import correlation_matrix
 from martlens.plans.features import snapshot_frame
-from martlens.session import checkpoint_root, work_dir
+from martlens.session import checkpoint_root, materialize, work_dir
 from martlens.sources.raw import Shop
 
 log = logging.getLogger(__name__)
@@ -307,10 +307,8 @@ class LifetimeData:
 
     def clv(self) -> DataFrame:
         """Per-person value table, written once and read back (cuts the lineage)."""
-        scored = with_clv_tier(clv_scores(self.summary(), self.bgnbd(), self.gamma_gamma()))
-        path = work_dir(self.spark, self.source_dir, "clv_12m")
-        scored.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return materialize(self.spark, self.source_dir, "clv_12m", lambda: with_clv_tier(
+            clv_scores(self.summary(), self.bgnbd(), self.gamma_gamma())))
 
 
 def holdout_evaluation(cal_holdout: DataFrame, params: dict) -> DataFrame:

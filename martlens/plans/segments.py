@@ -24,7 +24,7 @@ from martlens.operators.dbscan import dbscan, dbscan_sweep
 from martlens.operators.ranking import exact_quantiles
 from martlens.operators.stats import adjusted_rand_index, kruskal_wallis
 from martlens.plans.features import feature_store
-from martlens.session import work_dir
+from martlens.session import materialize, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -82,10 +82,9 @@ def feature_matrix(store: DataFrame) -> DataFrame:
 
 
 def matrix_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feature matrix of a source folder, written once per build and read back."""
-    path = work_dir(spark, source_dir, "feature_matrix")
-    feature_matrix(feature_store(spark, source_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The feature matrix of a source folder, written once per application."""
+    return materialize(spark, source_dir, "feature_matrix",
+                       lambda: feature_matrix(feature_store(spark, source_dir)))
 
 
 def fingerprint(frame: DataFrame, columns: list[str]) -> str:
@@ -172,12 +171,11 @@ class Segmentation:
 
     def segments(self) -> DataFrame:
         if self._segments is None:
-            model = kmeans_model(self.spark, self.source_dir, self.matrix(), self.k)
-            clusters = assign_clusters(model, self.matrix())
-            named = name_segments(clusters, self.store(), self.k)
-            path = work_dir(self.spark, self.source_dir, f"segments_k{self.k}")
-            named.write.mode("overwrite").parquet(path)
-            self._segments = self.spark.read.parquet(path)
+            def build():
+                model = kmeans_model(self.spark, self.source_dir, self.matrix(), self.k)
+                clusters = assign_clusters(model, self.matrix())
+                return name_segments(clusters, self.store(), self.k)
+            self._segments = materialize(self.spark, self.source_dir, f"segments_k{self.k}", build)
         return self._segments
 
     def labelled_store(self) -> DataFrame:
@@ -344,15 +342,14 @@ def kruskal_by_group(labelled: DataFrame, group: str = "cluster") -> DataFrame:
 
 def segments_table(seg: Segmentation) -> DataFrame:
     """One row per customer: segment, spend tier, profile metrics and 2-D coordinates."""
-    store = seg.store()
-    emb = pca_embedding_2d(seg.matrix())
-    rows = (store.join(seg.segments(), KEY, "left").join(emb, KEY, "left")
-            .select(KEY, "cluster", "segment", spend_tier("monetary").alias("spend_tier"),
-                    "recency_days", "frequency", "monetary", "avg_order_value",
-                    "category_diversity", "avg_review_score", "tenure_days", "pca_x", "pca_y"))
-    path = work_dir(seg.spark, seg.source_dir, "customer_segments")
-    rows.write.mode("overwrite").parquet(path)
-    return seg.spark.read.parquet(path)
+    def build():
+        emb = pca_embedding_2d(seg.matrix())
+        return (seg.store().join(seg.segments(), KEY, "left").join(emb, KEY, "left")
+                .select(KEY, "cluster", "segment", spend_tier("monetary").alias("spend_tier"),
+                        "recency_days", "frequency", "monetary", "avg_order_value",
+                        "category_diversity", "avg_review_score", "tenure_days", "pca_x",
+                        "pca_y"))
+    return materialize(seg.spark, seg.source_dir, "customer_segments", build)
 
 
 # --------------------------------------------------------------------------- density

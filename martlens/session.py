@@ -79,3 +79,28 @@ def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
     return "/".join([checkpoint_root(spark), "martlens", digest, *parts])
+
+
+_BUILT: dict[tuple[str, str, str], object] = {}
+
+
+def materialize(spark: SparkSession, source_dir: str, name: str, build):
+    """Write ``build()`` to the work folder once per application and read it back.
+
+    Later stages of the same application reuse the written table instead of
+    rebuilding (and overwriting) it while readers of the earlier copy exist.
+    ``build`` returns a DataFrame; an optional check runs on the written copy
+    when ``build`` returns ``(frame, check)``.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), name)
+    if key in _BUILT:
+        return _BUILT[key]
+    result = build()
+    frame, check = result if isinstance(result, tuple) else (result, None)
+    path = work_dir(spark, source_dir, name)
+    frame.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    if check is not None:
+        check(written)
+    _BUILT[key] = written
+    return written
