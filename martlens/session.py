@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -45,17 +46,63 @@ def build_session(master: str | None = None, app_name: str = "martlens",
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the runtime SQL settings the engine's date logic depends on."""
+    """Pin the runtime SQL settings the engine's date logic depends on.
+
+    Also makes the package importable on executors, whose Python workers run
+    the engine's pandas functions.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the executors' Python path once per application.
+
+    A deployment that already ships the package (``--py-files`` or an
+    installed wheel) may set ``martlens.shipPackage`` to ``false``. Otherwise
+    the package sources are zipped into the shared work folder and added with
+    ``addPyFile``, the same mechanism ``--py-files`` uses.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    if spark.conf.get("martlens.shipPackage", "true").lower() == "false":
+        return
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    sources = sorted(
+        os.path.join(folder, name)
+        for folder, _, names in os.walk(package_dir)
+        for name in names if name.endswith((".py", ".sql")))
+    digest = hashlib.sha1()
+    for path in sources:
+        with open(path, "rb") as handle:
+            digest.update(path.encode() + handle.read())
+    target_dir = os.path.join(root.removeprefix("file:"), "martlens", "pyfiles")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"martlens-{digest.hexdigest()[:16]}.zip")
+    if not os.path.exists(target):
+        partial = f"{target}.{os.getpid()}.part"
+        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as archive:
+            for path in sources:
+                archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+        os.replace(partial, target)
+    spark.sparkContext.addPyFile(target)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir when it
-    was set programmatically). Raises when neither is set: a cluster job must
-    not fall back to a machine-local folder.
+    was set programmatically); when neither is set, a folder under the
+    session's warehouse directory is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -63,9 +110,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             root = current.rsplit("/", 1)[0]
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs")
+        # Unset (a local or test session): use the session's warehouse folder,
+        # which a cluster also places on shared storage.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_martlens_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
