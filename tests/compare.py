@@ -30,7 +30,7 @@ def _canon(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return float(f"{value:.{digits}g}") + 0.0
+        return value + 0.0
     if isinstance(value, bool):
         return value
     if isinstance(value, int):
@@ -46,17 +46,29 @@ def _canon(value, digits: int):
     return value
 
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+def _key(row, digits: int = 9):
+    """Sort key: floats bucketed to ``digits`` significant digits, so float noise
+    between engines does not reorder rows; the values themselves are compared
+    with a tolerance."""
+    return tuple((v is None, str(type(v)),
+                  float(f"{v:.{digits}g}") if isinstance(v, float) else
+                  (v if v is not None else 0)) for v in row)
+
+
+def _close(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=10.0 ** -digits, abs_tol=10.0 ** -digits)
+    return a == b
 
 
 def rows_of_spark(frame, digits=9):
-    return sorted((tuple(_canon(v, digits) for v in r) for r in frame.collect()), key=_key)
+    return sorted((tuple(_canon(v, digits) for v in r) for r in frame.collect()),
+                  key=lambda r: _key(r, digits))
 
 
 def rows_of_duck(con, sql, digits=9):
     return sorted((tuple(_canon(v, digits) for v in r) for r in con.execute(sql).fetchall()),
-                  key=_key)
+                  key=lambda r: _key(r, digits))
 
 
 def assert_same(frame, con, sql, digits=9):
@@ -66,5 +78,6 @@ def assert_same(frame, con, sql, digits=9):
     assert [c.lower() for c in frame.columns] == [c[0].lower() for c in cols], \
         (frame.columns, [c[0] for c in cols])
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want)
+           if len(g) != len(w) or not all(_close(a, b, digits) for a, b in zip(g, w))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
