@@ -21,7 +21,7 @@ from martlens.plans.features import feature_store
 from martlens.plans.lifetime import LifetimeData
 from martlens.plans.model import RepeatModel, churn_scores
 from martlens.plans.segments import Segmentation, segments_table
-from martlens.session import materialize, work_dir
+from martlens.session import fresh_dir, materialize
 
 KEY = "customer_id"
 DEFAULT_RISKS = ("Low", "Medium", "High", "Critical")
@@ -327,7 +327,7 @@ def export_rows(rows: DataFrame) -> DataFrame:
 
 def write_headed_text(frame: DataFrame, path: str) -> DataFrame:
     """Write one headed, comma-separated text file set and read it back typed."""
-    frame.write.mode("overwrite").option("header", True).csv(path)
+    frame.write.mode("errorifexists").option("header", True).csv(path)
     return frame.sparkSession.read.option("header", True).schema(frame.schema).csv(path)
 
 
@@ -423,7 +423,7 @@ def scatter_sample_job(spark, source_dir):
 
 def at_risk_customers_job(spark, source_dir):
     out = at_risk(Dashboard(spark, source_dir).filtered())
-    return write_headed_text(out, work_dir(spark, source_dir, "exports", "at_risk_customers"))
+    return write_headed_text(out, fresh_dir(spark, source_dir, "exports", "at_risk_customers"))
 
 
 def clv_kpis_job(spark, source_dir):
@@ -452,7 +452,7 @@ def top_categories_job(spark, source_dir):
 
 def filtered_export_job(spark, source_dir):
     out = export_rows(Dashboard(spark, source_dir).filtered())
-    return write_headed_text(out, work_dir(spark, source_dir, "exports", "filtered_customers"))
+    return write_headed_text(out, fresh_dir(spark, source_dir, "exports", "filtered_customers"))
 
 
 def value_distribution_job(spark, source_dir):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions.columns import day_diff, dow_sunday0, utc_date
 from martlens.sources.raw import RAW_TABLES, Shop, read_raw
-from martlens.session import configure, work_dir
+from martlens.session import configure, fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,8 @@ def stage_raw(spark: SparkSession, source_dir: str, staging_dir: str,
               tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Copy each present raw table, typed, to ``staging_dir/<name>.parquet``.
 
-    Staging is replace-all, and the staged folder reads like a raw folder.
+    The staging folder must be new (nothing existing is replaced), and it
+    reads like a raw folder.
 
     Returns one row per staged table with its row count, counted from the
     written files (Parquet keeps row counts in its footers, so no rescan).
@@ -42,7 +43,7 @@ def stage_raw(spark: SparkSession, source_dir: str, staging_dir: str,
             log.info("skip absent input %s", name)
             continue
         path = f"{staging_dir}/{name}.parquet"
-        frame.write.mode("overwrite").parquet(path)
+        frame.write.mode("errorifexists").parquet(path)
         counts.append(spark.read.parquet(path).groupBy()
                       .agg(F.count(F.lit(1)).cast("long").alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))
@@ -52,7 +53,7 @@ def stage_raw(spark: SparkSession, source_dir: str, staging_dir: str,
 
 
 def raw_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage_raw(spark, source_dir, work_dir(spark, source_dir, "staged"))
+    return stage_raw(spark, source_dir, fresh_dir(spark, source_dir, "staged"))
 
 
 def raw_profile(frames: dict[str, DataFrame]) -> DataFrame:
@@ -387,10 +388,10 @@ def orders_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = Shop(spark, source_dir)
     acc_o, acc_i, quarantine = quarantine_split(shop.orders, shop.items, shop.customers,
                                                 shop.products)
-    out = work_dir(spark, source_dir, "quarantine")
-    acc_o.write.mode("overwrite").parquet(f"{out}/accepted_orders")
-    acc_i.write.mode("overwrite").parquet(f"{out}/accepted_order_items")
-    quarantine.write.mode("overwrite").parquet(f"{out}/rejected")
+    out = fresh_dir(spark, source_dir, "quarantine")
+    acc_o.write.parquet(f"{out}/accepted_orders")
+    acc_i.write.parquet(f"{out}/accepted_order_items")
+    quarantine.write.parquet(f"{out}/rejected")
     return spark.read.parquet(f"{out}/rejected")
 
 
@@ -399,9 +400,9 @@ def orders_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_schema_build(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Raw folder -> staged tables -> star schema tables + quality report.
 
-    Every table is written with overwrite, so a rerun after a failure at any
-    stage rebuilds the same tables. Later stages read the staged copies, which
-    cuts lineage back to the raw files.
+    ``target_dir`` must not exist yet: tables are written new, never over
+    existing data (a rerun takes a new folder). Later stages read the staged
+    copies, which cuts lineage back to the raw files.
     """
     staged_dir = f"{target_dir}/staged"
     stage_raw(spark, source_dir, staged_dir)
@@ -419,19 +420,19 @@ def star_schema_build(spark: SparkSession, source_dir: str, target_dir: str) ->
     counts = []
     for name, build in outputs.items():
         path = f"{target_dir}/{name}"
-        build().write.mode("overwrite").parquet(path)
+        build().write.mode("errorifexists").parquet(path)
         counts.append(spark.read.parquet(path).groupBy()
                       .agg(F.count(F.lit(1)).cast("long").alias("rows"))
                       .select(F.lit(name).alias("table_name"), "rows"))
     report = quality_report(staged.orders, staged.items, staged.customers, staged.products)
-    report.write.mode("overwrite").parquet(f"{target_dir}/quality_report")
+    report.write.mode("errorifexists").parquet(f"{target_dir}/quality_report")
     verdict = quality_verdict(spark.read.parquet(f"{target_dir}/quality_report"))
     log.info("quality verdict: %s", "PASS" if verdict else "WARN")
     return _union_all(counts)
 
 
 def star_schema_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_schema_build(spark, source_dir, work_dir(spark, source_dir, "star"))
+    return star_schema_build(spark, source_dir, fresh_dir(spark, source_dir, "star"))
 
 
 # --------------------------------------------------------------------------- small jobs

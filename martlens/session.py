@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -119,13 +121,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
-    """Folder for the tables and models derived from one source folder.
+    """Folder for the tables and models derived from one source folder in this run.
 
-    The folder name is a digest of the source path, so two source folders never
-    share outputs and a rerun over the same source replaces its own outputs.
+    The path holds the application id and a digest of the source path, so two
+    source folders never share outputs and a run only ever replaces folders it
+    made itself; outputs of earlier runs are left as they are.
     """
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    return "/".join([checkpoint_root(spark), "martlens", digest, *parts])
+    run = re.sub(r"[^A-Za-z0-9_-]", "_", spark.sparkContext.applicationId)
+    return "/".join([checkpoint_root(spark), "martlens", run, digest, *parts])
+
+
+def fresh_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """A work folder no earlier call has used: for jobs that write new tables per call."""
+    return work_dir(spark, source_dir, *parts, uuid.uuid4().hex)
 
 
 _BUILT: dict[tuple[str, str, str], object] = {}
