@@ -322,25 +322,31 @@ def example_case(rm: RepeatModel, high: float = 0.6) -> DataFrame:
 
 # --------------------------------------------------------------------------- oversampling
 
-def _blocked_knn(points: DataFrame, k: int, block_size: int = 1024) -> DataFrame:
+def _blocked_knn(points: DataFrame, k: int, block_size: int = 1024,
+                 group_blocks: int = 8) -> DataFrame:
     """Exact k nearest neighbours (Euclidean) of every point among the points.
 
-    Points are cut into blocks by a hash of their id; every ordered pair of
-    blocks is one task that keeps each home point's k best candidates, and the
-    candidates are merged per point. Work is quadratic in the number of
-    points, memory per task is bounded by the block size.
+    Points are cut into blocks by a hash of their id, and blocks into groups of
+    ``group_blocks``. A task pairs one home block with one group of blocks and
+    keeps each home point's k best candidates there; the candidates are merged
+    per point. Work is quadratic in the number of points; memory per task is
+    bounded by (1 + group_blocks) blocks, and each point yields k candidates
+    per group rather than per block.
     """
     n = points.count()
     nblocks = max(1, int(np.ceil(n / block_size)))
+    ngroups = max(1, int(np.ceil(nblocks / group_blocks)))
     pts = points.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(nblocks)).cast("int"))
+    pts = pts.withColumn("grp", (F.col("blk") / F.lit(group_blocks)).cast("int"))
     checkpoint_root(points.sparkSession)
     pts = pts.checkpoint(eager=True)
-    ids = points.sparkSession.range(nblocks).select(F.col("id").cast("int").alias("b"))
-    # The task grid: every ordered pair of block numbers (nblocks^2 small rows).
-    pairs = ids.select(F.col("b").alias("hb")).crossJoin(ids.select(F.col("b").alias("nb")))
-    home = pairs.join(pts, pairs["hb"] == pts["blk"]).select("hb", "nb", F.lit(0).alias("role"),
+    spark = points.sparkSession
+    # The task grid: every (home block, neighbour group) pair, nblocks * ngroups small rows.
+    pairs = spark.range(nblocks).select(F.col("id").cast("int").alias("hb")).crossJoin(
+        spark.range(ngroups).select(F.col("id").cast("int").alias("ng")))
+    home = pairs.join(pts, pairs["hb"] == pts["blk"]).select("hb", "ng", F.lit(0).alias("role"),
                                                              "id", "v")
-    nbr = pairs.join(pts, pairs["nb"] == pts["blk"]).select("hb", "nb", F.lit(1).alias("role"),
+    nbr = pairs.join(pts, pairs["ng"] == pts["grp"]).select("hb", "ng", F.lit(1).alias("role"),
                                                             "id", "v")
 
     def best(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -359,7 +365,7 @@ def _blocked_knn(points: DataFrame, k: int, block_size: int = 1024) -> DataFrame
         return pd.DataFrame({"id": rows_h.astype(np.int64), "nbr": mid[idx][ok].astype(np.int64),
                              "d": dist[ok]})
 
-    cands = (home.unionByName(nbr).groupBy("hb", "nb")
+    cands = (home.unionByName(nbr).groupBy("hb", "ng")
              .applyInPandas(best, "id long, nbr long, d double"))
     ranked = cands.withColumn("r", F.row_number().over(
         Window.partitionBy("id").orderBy("d", "nbr")))

@@ -25,7 +25,8 @@ def test_blocked_knn_matches_brute_force(spark):
     x = rng.integers(0, 6, size=(300, 3)).astype(float)
     frame = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)],
                                   "id long, v array<double>")
-    got = {(r.id, r.nbr, r.slot) for r in _blocked_knn(frame, 5, block_size=32).collect()}
+    knn = _blocked_knn(frame, 5, block_size=32, group_blocks=3)
+    got = {(r.id, r.nbr, r.slot) for r in knn.collect()}
     assert got == _brute_knn(x, 5)
 
 
