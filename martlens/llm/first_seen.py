@@ -1,7 +1,7 @@
 """Exact search for places whose content was seen earlier, through buckets.
 
-A task describes a place (a window of a text) by a 96-bit fingerprint and its
-position: the order value of its row and the offset inside. Places with equal
+A task describes a place (a stretch of a text) by a 96-bit fingerprint, its
+size and its position: the order value of its row and the offset inside. Places with equal
 fingerprints meet in one bucket, where all but the earliest are reported. Each
 task first settles what it can by itself, so a bucket gets one place per
 fingerprint and task however often a passage repeats.
@@ -15,10 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PLACE_SCHEMA = "bucket int, marks binary, offsets binary, counts binary, orders binary, keys binary"
+PLACE_SCHEMA = "bucket int, marks binary, offsets binary, sizes binary, counts binary, orders binary, keys binary"
 RUN_SCHEMA = "row_key long, runs binary"
-_PLACES = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in
-                                                ("marks", "offsets", "counts", "orders", "keys"))])
+_FIELDS = ("marks", "offsets", "sizes", "counts", "orders", "keys")
 
 
 class Places(NamedTuple):
@@ -28,27 +27,34 @@ class Places(NamedTuple):
     check: np.ndarray   # uint32, the fingerprint's other bits
     row: np.ndarray
     offset: np.ndarray
+    size: np.ndarray
     order: np.ndarray   # int64 per row: which row counts as earlier
     key: np.ndarray     # int64 per row: names the row in the result
 
     def take(self, index: np.ndarray) -> Places:
         return self._replace(mark=self.mark[index], check=self.check[index],
-                             row=self.row[index], offset=self.offset[index])
+                             row=self.row[index], offset=self.offset[index], size=self.size[index])
 
 
 def merge(parts: list[Places]) -> Places:
     shift = np.cumsum([0, *(len(p.order) for p in parts)])
     return Places(*(np.concatenate(x) for x in (
         [p.mark for p in parts], [p.check for p in parts], [p.row + s for p, s in zip(parts, shift, strict=False)],
-        [p.offset for p in parts], [p.order for p in parts], [p.key for p in parts])))
+        [p.offset for p in parts], [p.size for p in parts], [p.order for p in parts], [p.key for p in parts])))
 
 
-def seen_earlier(places: Places) -> np.ndarray:
-    """Mask of the places after the first of their fingerprint; full ties are all first."""
+def seen_earlier(places: Places, inside: bool = True) -> np.ndarray:
+    """Mask of the places after the first of their fingerprint; full ties are all first.
+
+    With ``inside`` a place is also later than one further left in its own row;
+    else only rows with a smaller order value count.
+    """
     if not len(places.mark):
         return np.zeros(0, bool)
     rank = np.unique(places.order, return_inverse=True)[1].astype(np.uint64)
-    when = (rank[places.row] << np.uint64(32)) | places.offset.astype(np.uint64)
+    when = rank[places.row] << np.uint64(32)
+    if inside:
+        when |= places.offset.astype(np.uint64)
     by = np.argsort(places.mark)
     mark, check = places.mark[by], places.check[by]
     same = mark[1:] == mark[:-1]
@@ -63,66 +69,83 @@ def seen_earlier(places: Places) -> np.ndarray:
     return late
 
 
-def _row(bucket: int, places: Places, marked: bool = True) -> tuple:
+def pack(bucket: int, places: Places, marked: bool = True) -> dict:
+    """One row for a bucket; without marks, places that are known to be later."""
     used, counts = np.unique(places.row, return_counts=True)
     marks = np.concatenate([places.mark.view(np.uint8), places.check.astype(np.uint32).view(np.uint8)]) if marked else b""
-    return (bucket, bytes(marks), places.offset.astype(np.uint32).tobytes(), counts.astype(np.uint32).tobytes(),
-            places.order[used].tobytes(), places.key[used].tobytes())
+    return {"bucket": bucket, "marks": bytes(marks), "offsets": places.offset.astype(np.uint32).tobytes(),
+            "sizes": places.size.astype(np.uint16).tobytes(), "counts": counts.astype(np.uint32).tobytes(),
+            "orders": places.order[used].tobytes(), "keys": places.key[used].tobytes()}
+
+
+def split(places: Places, bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that has places, and their indexes in the order of the rows."""
+    by = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[by], np.arange(buckets + 1))
+    return ((b, by[edges[b]:edges[b + 1]]) for b in range(buckets) if edges[b] < edges[b + 1])
 
 
-def to_buckets(places: Places, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Rows for the buckets: the first place of each fingerprint, and those already known to be later."""
+def to_buckets(places: Places, buckets: int, inside: bool = True) -> Iterator[dict]:
+    """Rows for the buckets: the first places of each fingerprint, and those already known to be later."""
     if not len(places.mark):
         return
-    late = seen_earlier(places)
-    rows = [_row(int(places.mark[0] % np.uint64(buckets)), places.take(np.flatnonzero(late)), False)] if late.any() else []
+    late = seen_earlier(places, inside)
+    if late.any():
+        yield pack(int(places.mark[0] % np.uint64(buckets)), places.take(np.flatnonzero(late)), False)
     rest = places.take(np.flatnonzero(~late))
-    bucket = (rest.mark % np.uint64(buckets)).astype(np.int32)
-    by = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[by], np.arange(buckets + 1))
-    rows += [_row(b, rest.take(by[edges[b]:edges[b + 1]])) for b in range(buckets) if edges[b] < edges[b + 1]]
+    for bucket, index in split(rest, (rest.mark % np.uint64(buckets)).astype(np.int32), buckets):
+        yield pack(bucket, rest.take(index))
+
+
+def batches_of(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Small batches, since one row may hold a million places."""
     for row in rows:
-        yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _PLACES, strict=True)], schema=_PLACES)
+        yield pa.RecordBatch.from_pylist([row], schema=schema)
+
+
+ARROW_PLACES = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in _FIELDS)])
 
 
 def read_places(table: pa.Table | pa.RecordBatch) -> tuple[Places, Places]:
     """The places of a bucket: to be compared, and already known to be later."""
     found: tuple[list[Places], list[Places]] = ([], [])
-    for marks, offsets, counts, orders, keys in zip(*(table[n] for n in _PLACES.names[1:]), strict=True):
-        read = lambda x, kind: np.frombuffer(x.as_buffer(), kind)
+    read = lambda x, kind: np.frombuffer(x.as_buffer(), kind)
+    for marks, offsets, sizes, counts, orders, keys in zip(*(table[n] for n in _FIELDS), strict=True):
         offset, counts = read(offsets, np.uint32), read(counts, np.uint32)
         size, known = len(offset), not len(marks.as_buffer())
         body = np.zeros(12 * size, np.uint8) if known else read(marks, np.uint8)
         found[known].append(Places(body[:8 * size].view(np.uint64), body[8 * size:].view(np.uint32),
-                                   np.repeat(np.arange(len(counts)), counts), offset,
+                                   np.repeat(np.arange(len(counts)), counts), offset, read(sizes, np.uint16),
                                    read(orders, np.int64), read(keys, np.int64)))
     none = np.empty(0, np.int64)
-    empty = Places(none.astype(np.uint64), none.astype(np.uint32), none, none, none, none)
+    empty = Places(none.astype(np.uint64), none.astype(np.uint32), none, none, none, none, none)
     return tuple(merge(x) if x else empty for x in found)
 
 
-def to_runs(places: Places, size: int) -> pa.Table:
-    """Stretches covered by places of ``size``, as (begin, end) pairs of 32 bits in one row per text."""
+def to_runs(places: Places) -> pa.Table:
+    """What the places cover, as (begin, end) pairs of 32 bits in one row per text.
+
+    Of two places in one text, the one that begins first must not end last.
+    """
     by = np.lexsort((places.offset, places.row))
     row, offset = places.row[by], places.offset[by].astype(np.int64)
+    end = offset + places.size[by]
     begin = np.ones(len(row), bool)
-    begin[1:] = (row[1:] != row[:-1]) | (offset[1:] > offset[:-1] + size)
+    begin[1:] = (row[1:] != row[:-1]) | (offset[1:] > end[:-1])
     at = np.flatnonzero(begin)
     last = np.append(at[1:], len(row)) - 1 if len(at) else at
-    pairs = np.stack([offset[at], offset[last] + size], axis=1).astype(np.uint32)
+    pairs = np.stack([offset[at], end[last]], axis=1).astype(np.uint32)
     owner, first = np.unique(row[at], return_index=True)
     edges = np.append(first, len(at)).astype(np.int32) * 8
     body = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(pairs))])
     return pa.table({"row_key": pa.array(places.key[owner], pa.int64()), "runs": body})
 
 
-def report_later(size: int):
-    """Function of one bucket that returns what its later places cover."""
-    def resolve(table: pa.Table) -> pa.Table:
-        compared, known = read_places(table)
-        late = compared.take(np.flatnonzero(seen_earlier(compared)))
-        return to_runs(merge([late, known]), size)
-    return resolve
+def report_later(table: pa.Table, inside: bool = True) -> pa.Table:
+    """What the later places of one bucket cover."""
+    compared, known = read_places(table)
+    late = compared.take(np.flatnonzero(seen_earlier(compared, inside)))
+    return to_runs(merge([late, known]))
 
 
 def covered(pieces, size: int) -> np.ndarray:

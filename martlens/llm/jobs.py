@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm.substring_dedup import remove_repeated_passages
+from martlens.llm.suffix_dedup import remove_repeated_bytes
 from martlens.llm.tables import read_table
 
 
@@ -19,3 +20,10 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select(
         "rest.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many bytes lie in 50-byte strings of earlier documents, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs).select(
+        "rest.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

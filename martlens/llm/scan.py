@@ -117,8 +117,9 @@ class PrefixHash:
         self.down = _powers("down", len(values) + 1)
 
     @classmethod
-    def of_bytes(cls, data: np.ndarray) -> PrefixHash:
-        return cls(_BYTES[data])
+    def of_bytes(cls, data: np.ndarray, salt: int = 0) -> PrefixHash:
+        """Another salt gives hashes that are independent of the first."""
+        return cls((mix(_BYTES + np.uint64(salt)) if salt else _BYTES)[data])
 
     def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Equal for equal stretches; the low bits are weak."""

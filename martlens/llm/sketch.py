@@ -63,28 +63,91 @@ def repeated_cells(frame: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator
         yield pa.record_batch({"part": pa.array([-1], pa.int32()),
                                "cells": pa.array([(seen + held).to_bytes(8, "little")], pa.binary())})
 
-    def merge(table: pa.Table) -> pa.Table:
-        part = table["part"][0].as_py()
-        if part < 0:
-            total = sum(int.from_bytes(x.as_py(), "little") for x in table["cells"])
-            body = total.to_bytes(8, "little")
-        else:
-            counts = np.zeros(1 << _RANGE_BITS, np.int64)
-            for cells in table["cells"]:
-                counts += np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=1 << _RANGE_BITS)
-            body = np.packbits(counts >= 2, bitorder="little").tobytes()
-        return pa.table({"part": pa.array([part], pa.int32()), "cells": pa.array([body], pa.binary())})
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, total = np.zeros(1 << _RANGE_BITS, np.int64), 0
+        for batch in batches:
+            part = batch["part"][0].as_py()
+            for cells in batch["cells"]:
+                if part < 0:
+                    total += int.from_bytes(cells.as_py(), "little")
+                else:
+                    counts += np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=1 << _RANGE_BITS)
+        body = total.to_bytes(8, "little") if part < 0 else np.packbits(counts >= 2, bitorder="little").tobytes()
+        yield pa.record_batch({"part": pa.array([part], pa.int32()), "cells": pa.array([body], pa.binary())})
+
+    (bitmap,), total = _gather(frame, touch, merge, bits, 1)
+    return spark.sparkContext.broadcast(bitmap), total
 
+
+def _gather(frame: DataFrame, touch, merge, bits: int, planes: int) -> tuple[np.ndarray, int]:
+    """Bitmaps of all cells from the ranges' merged parts, and the total of the row of part -1."""
     schema = "part int, cells binary"
     merged = frame.mapInArrow(touch, schema).groupBy("part").applyInArrow(merge, schema).toArrow()
-    bitmap, total, width = np.zeros(max(1, (1 << bits) // 8), np.uint8), 0, (1 << _RANGE_BITS) // 8
-    for part, body in zip(merged["part"].to_pylist(), merged["cells"]):
+    bitmaps, total, width = np.zeros((planes, (1 << bits) // 8), np.uint8), 0, (1 << _RANGE_BITS) // 8
+    for part, body in zip(merged["part"].to_pylist(), merged["cells"], strict=True):
         if part < 0:
             total = int.from_bytes(body.as_py(), "little")
         else:
-            piece = np.frombuffer(body.as_buffer(), np.uint8)
-            bitmap[part * width:(part + 1) * width] = piece[:len(bitmap)]
-    return spark.sparkContext.broadcast(bitmap), total
+            bitmaps[:, part * width:(part + 1) * width] = np.frombuffer(body.as_buffer(), np.uint8).reshape(planes, -1)
+    return bitmaps, total
+
+
+def varied_cells(frame: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]],
+                 bits: int) -> tuple[Broadcast, int]:
+    """Sketch (hash, variant) pairs, where a variant is another hash of what stands around the first.
+
+    Returns two broadcast bitmaps, for :func:`may_repeat`: cells touched at least
+    twice, and cells where one hash has at least two variants. Also the number of pairs.
+    """
+    def touch(batches):
+        seen, held = 0, []
+        for batch in batches:
+            for found, variant in pairs(batch):
+                part = (found >> np.uint64(64 - bits + _RANGE_BITS)).astype(np.uint16)
+                by = np.argsort(part, kind="stable")
+                inner = (found << np.uint64(bits - _RANGE_BITS)) & np.uint64(0xFFFFFF0000000000)
+                held.append((part[by], (inner | (variant >> np.uint64(24)))[by]))
+                seen += len(found)
+                if sum(len(p) for p, _ in held) >= _FLUSH // 4:
+                    yield from send(held)
+        yield from send(held)
+        yield pa.record_batch({"part": pa.array([-1], pa.int32()), "cells": pa.array([seen.to_bytes(8, "little")], pa.binary())})
+
+    def send(held):
+        if not sum(len(p) for p, _ in held):
+            return
+        part, inner = (np.concatenate(x) for x in zip(*held, strict=True))
+        held.clear()
+        by = np.argsort(part, kind="stable")
+        part, inner = part[by], np.ascontiguousarray(inner[by])
+        at = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        edges = np.append(at, len(part)).astype(np.int32) * 8
+        body = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(edges), pa.py_buffer(inner)])
+        yield pa.record_batch({"part": pa.array(part[at].astype(np.int32)), "cells": body})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, known, fresh, total = np.zeros(1 << _RANGE_BITS, np.int64), np.empty(0, np.uint64), [], 0
+        for batch in batches:
+            part = batch["part"][0].as_py()
+            if part < 0:
+                total += sum(int.from_bytes(x.as_py(), "little") for x in batch["cells"])
+                continue
+            fresh += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["cells"]]
+            counts += np.bincount(np.concatenate(fresh[-len(batch):]) >> np.uint64(48), minlength=1 << _RANGE_BITS)
+            if sum(map(len, fresh)) >= 1 << 20:
+                known, fresh = np.unique(np.concatenate([known, *fresh])), []
+        if part < 0:
+            body = total.to_bytes(8, "little")
+        else:
+            known = np.unique(np.concatenate([known, *fresh]))
+            same = known[1:] >> np.uint64(40) == known[:-1] >> np.uint64(40)
+            varied = np.zeros(1 << _RANGE_BITS, bool)
+            varied[known[1:][same] >> np.uint64(48)] = True
+            body = np.packbits(np.stack([counts >= 2, varied]), axis=1, bitorder="little").tobytes()
+        yield pa.record_batch({"part": pa.array([part], pa.int32()), "cells": pa.array([body], pa.binary())})
+
+    bitmaps, total = _gather(frame, touch, merge, bits, 2)
+    return frame.sparkSession.sparkContext.broadcast(bitmaps), total
 
 
 def may_repeat(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:

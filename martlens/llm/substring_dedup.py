@@ -53,6 +53,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     buckets = max(16, -(-total // bucket_windows))
 
     def candidates(batches):
+        return first_seen.batches_of(candidate_rows(batches), first_seen.ARROW_PLACES)
+
+    def candidate_rows(batches):
         held, size = [], 0
         for batch in batches:
             order = batch.column(0).fill_null(_LAST).to_numpy()
@@ -67,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 used, local = np.unique(rows, return_inverse=True)
                 check = scan.PrefixHash(scan.mix(names)).of(at, at + window).astype(np.uint32)
                 held.append(first_seen.Places(marks[chosen], check, local, at - words.first[rows],
-                                              order[part.row + used], key[part.row + used]))
+                                              np.full(len(at), window, np.uint16), order[part.row + used], key[part.row + used]))
                 size += len(at)
                 if size >= _FLUSH:
                     yield from first_seen.to_buckets(first_seen.merge(held), buckets)
@@ -79,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                         F.col(id_col).cast("long").alias("order"), tables.row_key(id_col, text_col).alias("row_key"))
     found = (keyed.select("order", "row_key", "text")
              .mapInArrow(candidates, first_seen.PLACE_SCHEMA)
-             .groupBy("bucket").applyInArrow(first_seen.report_later(window), first_seen.RUN_SCHEMA)
+             .groupBy("bucket").applyInArrow(lambda table: first_seen.report_later(table), first_seen.RUN_SCHEMA)
              .groupBy("row_key").agg(F.collect_list("runs").alias("runs")))
     joined = keyed.join(found, "row_key", "left").select("rest", "text", "runs")
 
