@@ -121,20 +121,46 @@ def find_blocks(part: scan.Slice, length: int, anchor: int):
     return start, end, at, names[at], hashes.of(start, end)
 
 
-def _suffix_runs(table: pa.Table, length: int) -> pa.Table:
-    """Sort the suffixes of different blocks with equal anchors; report windows that an earlier document has."""
+def _repeats(keys: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Which of the keys that are ``there`` occur more than once."""
+    out = np.zeros(len(keys), bool)
+    some = np.flatnonzero(there)
+    by = some[np.argsort(keys[some])]
+    same = keys[by[1:]] == keys[by[:-1]]
+    out[by[1:][same]] = True
+    out[by[:-1][same]] = True
+    return out
+
+
+def _suffix_runs(table: pa.Table, length: int, anchor: int) -> pa.Table:
+    """Sort the suffixes of different blocks with equal anchors; report windows that an earlier document has.
+
+    A window reaches half of its rest beyond its anchor on one side at least. So
+    only suffixes whose anchor and that half occur in another block are sorted,
+    in one group for each such core and distance.
+    """
     blocks = first_seen.read_places(table)[0]
     data = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table["texts"]])
-    size = blocks.size.astype(np.int64)
-    count = size - length + 1
-    owner = np.repeat(np.arange(len(size)), count)
+    size, ahead, half = blocks.size.astype(np.int64), blocks.check.astype(np.int64), (length - anchor + 1) // 2
+    base = np.cumsum(size) - size
+    hashes, middle = scan.PrefixHash.of_bytes(data), base + ahead
+    has_left, has_right = ahead >= half, ahead + anchor + half <= size
+    left = hashes.of(np.where(has_left, middle - half, middle), middle + anchor)
+    right = hashes.of(middle, np.where(has_right, middle + anchor + half, middle))
+    again_left, again_right = _repeats(left, has_left), _repeats(right, has_right)
+    live = np.flatnonzero(again_left | again_right)
+    count = size[live] - length + 1
+    owner = np.repeat(live, count)
     step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    at = np.repeat(np.cumsum(size) - size, count) + step
-    apart = scan.mix(blocks.mark[owner] + (step - blocks.check[owner].astype(np.int64)).astype(np.uint64))
-    some = np.unique(apart, return_inverse=True, return_counts=True)
-    several = np.flatnonzero(some[2][some[1]] > 1)
-    owner, step, at, group = owner[several], step[several], at[several], some[1][several]
-    by, equal = sort_suffixes(data, at, group, length)
+    distance = ahead[owner] - step
+    on_left = distance >= half
+    chosen = np.flatnonzero(np.where(on_left, again_left[owner], again_right[owner]))
+    owner, step = owner[chosen], step[chosen]
+    core = np.where(on_left[chosen], left[owner], right[owner])
+    group = scan.mix(core + distance[chosen].astype(np.uint64))
+    several = np.flatnonzero(_repeats(group, np.ones(len(group), bool)))
+    owner, step, group = owner[several], step[several], group[several]
+    by, equal = sort_suffixes(data, base[owner] + step, group, length)
     starts = np.flatnonzero(~equal)
     order = blocks.order[blocks.row[owner[by]]]
     earliest = np.minimum.reduceat(order, starts) if len(order) else order
@@ -207,7 +233,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def resolve(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < buckets:
             return first_seen.report_later(table, inside=False)
-        return _suffix_runs(table, length)
+        return _suffix_runs(table, length, anchor)
 
     keyed = docs.select(tables.others(docs, text_col).alias("rest"), F.col(text_col).alias("text"),
                         F.col(id_col).cast("long").alias("order"), tables.row_key(id_col, text_col).alias("row_key"))
