@@ -36,12 +36,16 @@ _SCHEMA = first_seen.ARROW_PLACES.append(pa.field("texts", pa.binary()))
 
 def common_extension(hashes: scan.PrefixHash, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
     """How many of the next ``depth`` bytes after two places agree, by binary search over prefix hashes."""
-    low, high = np.zeros(len(left), np.int64), np.full(len(left), depth, np.int64)
-    for _ in range(depth.bit_length()):
+    found = np.full(len(left), depth, np.int64)
+    apart = np.flatnonzero(hashes.raw(left, left + depth) != hashes.raw(right, right + depth))
+    left, right = left[apart], right[apart]
+    low, high = np.zeros(len(left), np.int64), np.full(len(left), depth - 1, np.int64)
+    for _ in range((depth - 1).bit_length()):
         middle = (low + high + 1) >> 1
         same = hashes.raw(left, left + middle) == hashes.raw(right, right + middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-    return low
+    found[apart] = low
+    return found
 
 
 def sort_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray, depth: int,
@@ -137,7 +141,8 @@ def _suffix_runs(table: pa.Table, length: int, anchor: int) -> pa.Table:
 
     A window reaches half of its rest beyond its anchor on one side at least. So
     only suffixes whose anchor and that half occur in another block are sorted,
-    in one group for each such core and distance.
+    in one group for each such core and distance. Of equal blocks the earliest
+    stands for all: the others were reported as a whole.
     """
     blocks = first_seen.read_places(table)[0]
     data = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table["texts"]])
@@ -147,7 +152,13 @@ def _suffix_runs(table: pa.Table, length: int, anchor: int) -> pa.Table:
     has_left, has_right = ahead >= half, ahead + anchor + half <= size
     left = hashes.of(np.where(has_left, middle - half, middle), middle + anchor)
     right = hashes.of(middle, np.where(has_right, middle + anchor + half, middle))
-    again_left, again_right = _repeats(left, has_left), _repeats(right, has_right)
+    whole = hashes.of(base, base + size)
+    by = np.lexsort((blocks.order[blocks.row], whole))
+    same = whole[by[1:]] == whole[by[:-1]]
+    earliest = blocks.order[blocks.row[by]][np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(by)), 0))]
+    stands = np.zeros(len(by), bool)
+    stands[by] = blocks.order[blocks.row[by]] == earliest
+    again_left, again_right = _repeats(left, has_left & stands), _repeats(right, has_right & stands)
     live = np.flatnonzero(again_left | again_right)
     count = size[live] - length + 1
     owner = np.repeat(live, count)
