@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlens.llm.bpe import decode_ids, default_vocabulary, encode_texts
+from martlens.llm.decontamination import remove_benchmark_passages
+from martlens.llm.sharding import assign_shards, rendezvous_shard
 from martlens.llm.substring_dedup import remove_repeated_passages
 from martlens.llm.suffix_dedup import remove_repeated_bytes
 from martlens.llm.tables import read_table
@@ -27,3 +30,31 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_bytes(docs).select(
         "rest.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard of 24, its place there, and its shard if there were one more."""
+    docs = read_table(spark, folder, "documents")
+    sized = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+                        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+                        F.lit("key").alias("law"), rendezvous_shard(F.col("doc_id"), [1.0] * 25).alias("grown_shard"))
+    return assign_shards(sized, "doc_id", [1.0] * 24).select(
+        "rest.doc_id", "rest.size", "rest.text_crc32", "rest.law", "shard", "slot", "rest.grown_shard")
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number of BPE tokens, and digests of the ids and of the text they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    path = default_vocabulary()
+    tokens = encode_texts(docs, path).select("rest.doc_id", "ids")
+    counted = tokens.select("ids", F.struct("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                                            F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256")).alias("about"))
+    return decode_ids(counted, path).select("rest.about.*", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words stand inside ten-word passages of the benchmark, and of which items."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_benchmark_passages(docs, read_table(spark, folder, "benchmark")).select(
+        "rest.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
