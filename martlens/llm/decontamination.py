@@ -17,17 +17,13 @@ from pyspark.sql import functions as F
 
 from martlens.llm import scan, tables
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_MEMBER = np.ones(256, bool)
-_MEMBER[:128] = [chr(b).isdigit() or "a" <= chr(b) <= "z" for b in range(128)]
 _FILTER_BITS = 24
 _NGRAMS = "mark long, size int, words binary, item string"
 
 
 def _normalised(part: scan.Slice) -> tuple[np.ndarray, scan.Words, scan.PrefixHash]:
-    data = _LOWER[part.data]
-    words = scan.find_words(data, part.offsets, _MEMBER)
+    data = scan.fold_case(part.data)
+    words = scan.find_words(data, part.offsets, scan.NAME_BYTES)
     return data, words, scan.PrefixHash(scan.PrefixHash.of_bytes(data).of(words.start, words.end))
 
 
@@ -135,7 +131,7 @@ def remove_benchmark_passages(docs: DataFrame, items: DataFrame, text_col: str =
         for batch in batches:
             texts = batch.column(1)
             for part in scan.slices(texts):
-                words = scan.find_words(_LOWER[part.data], part.offsets, _MEMBER)
+                words = scan.find_words(scan.fold_case(part.data), part.offsets, scan.NAME_BYTES)
                 rows = len(part.offsets) - 1
                 bits = batch.column(2).slice(part.row, rows)
                 gone = np.zeros(len(words.start), bool)

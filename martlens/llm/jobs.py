@@ -7,15 +7,25 @@ input row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm.bpe import decode_ids, default_vocabulary, encode_texts
 from martlens.llm.decontamination import remove_benchmark_passages
+from martlens.llm.language_id import identify_language, learn_languages
 from martlens.llm.sharding import assign_shards, rendezvous_shard
 from martlens.llm.substring_dedup import remove_repeated_passages
 from martlens.llm.suffix_dedup import remove_repeated_bytes
 from martlens.llm.tables import read_table
+from martlens.llm.toxicity import learn_toxicity, score_toxicity
+
+#: Documents with at least this toxicity are rejected.
+TOXIC_FROM = 0.3
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of the documents, by their id, that no model learns from."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +68,20 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     return remove_benchmark_passages(docs, read_table(spark, folder, "benchmark")).select(
         "rest.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learnt from the labelled documents outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents")
+    languages = learn_languages(docs.where(~held_out()))
+    return identify_language(docs.select("doc_id", "text"), languages).select(
+        "rest.doc_id", held_out("rest.doc_id").alias("held_out"), F.col("language").alias("lang_pred"), F.col("probability").alias("score"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labelled documents outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = learn_toxicity(docs.where(~held_out()), read_table(spark, folder, "labels").where(~held_out()))
+    return score_toxicity(docs, model).select(
+        "rest.doc_id", held_out("rest.doc_id").alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"), "spans")

@@ -50,6 +50,16 @@ def byte_class(outside: str) -> np.ndarray:
 #: Words are runs of anything but blanks (space, tab to carriage return).
 NOT_BLANK = byte_class(" \t\n\v\f\r")
 
+#: Words are runs of digits, letters and characters beyond ASCII, in folded case.
+NAME_BYTES = byte_class("".join(chr(b) for b in range(128) if not (chr(b).isdigit() or "a" <= chr(b) <= "z")))
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z in lower case."""
+    return _LOWER[data]
+
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     """Cut a string or binary column into runs of whole rows of about ``limit`` bytes; null reads as empty."""
