@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martlens.llm.bpe import decode_ids, default_vocabulary, encode_texts
 from martlens.llm.decontamination import remove_benchmark_passages
 from martlens.llm.language_id import identify_language, learn_languages
+from martlens.llm.near_copies import link_near_copies
 from martlens.llm.sharding import assign_shards, rendezvous_shard
 from martlens.llm.substring_dedup import remove_repeated_passages
 from martlens.llm.suffix_dedup import remove_repeated_bytes
@@ -85,3 +86,9 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "rest.doc_id", held_out("rest.doc_id").alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"), "spans")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: five-word n-grams with a Jaccard similarity of 0.8 or more."""
+    linked = link_near_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return linked.select(F.col("id").alias("doc_id"), F.col("group_id").alias("class_id"), "n_links", "kept", "n_grams")
