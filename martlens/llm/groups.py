@@ -60,3 +60,20 @@ def deal_to_cells(rows: DataFrame, sizes: DataFrame, key: str, part_by: Column,
     cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     return cut.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}).drop("chunks", "other").withColumn(
         "bucket", F.pmod(F.xxhash64(key, "low", "high"), F.lit(buckets)).cast("int"))
+
+
+def settle(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows with the number of their links and the head of their group.
+
+    ``rows`` name their ``node`` or none. ``nodes`` has each node's ``copies`` and
+    its first row as ``pick``; ``links`` has partial counts of a node's ``links``
+    to others, and an ``other`` node that it hangs together with. Adds ``n_links``
+    and ``head``, the least ``pick`` of the group (null without a node).
+    """
+    final = components(links.select("node", "other"))
+    degree = links.groupBy("node").agg(F.sum("links").alias("links"))
+    placed = nodes.select("node", "copies", "pick").join(final, "node", "left").join(degree, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    heads = placed.groupBy("component").agg(F.min("pick").alias("head"))
+    placed = placed.join(heads, "component").select("node", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return rows.join(placed, "node", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)).cast("long"))

@@ -14,6 +14,7 @@ from martlens.llm.bpe import decode_ids, default_vocabulary, encode_texts
 from martlens.llm.decontamination import remove_benchmark_passages
 from martlens.llm.language_id import identify_language, learn_languages
 from martlens.llm.near_copies import link_near_copies
+from martlens.llm.near_vectors import link_near_vectors
 from martlens.llm.sharding import assign_shards, rendezvous_shard
 from martlens.llm.substring_dedup import remove_repeated_passages
 from martlens.llm.suffix_dedup import remove_repeated_bytes
@@ -92,3 +93,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: five-word n-grams with a Jaccard similarity of 0.8 or more."""
     linked = link_near_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
     return linked.select(F.col("id").alias("doc_id"), F.col("group_id").alias("class_id"), "n_links", "kept", "n_grams")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's group among those of its label: vectors with a cosine of 0.98 or more."""
+    linked = link_near_vectors(read_table(spark, folder, "embeddings"))
+    return linked.select(F.col("id").alias("vec_id"), "n_links", F.col("group_id").alias("component_id"),
+                         F.coalesce(F.col("id") == F.col("group_id"), F.lit(True)).alias("kept"))

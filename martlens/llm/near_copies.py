@@ -234,14 +234,8 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     weight = wanted.agg(F.sum("n_grams")).first()[0] or 0
     cells = groups.deal_to_cells(asked, sizes, "component", F.col("node"), cell_grams, max(16, 2 * weight // cell_grams))
     links = (cells.groupBy("bucket").applyInArrow(lambda t: _verify(t, least, threshold), "node long, other long, links long").checkpoint())
-    final = groups.components(links.select("node", "other"))
-    degree = links.groupBy("node").agg(F.sum("links").alias("links"))
-
-    placed = nodes.select("node", "copies", "pick").join(final, "node", "left").join(degree, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    heads = placed.groupBy("component").agg(F.min("pick").alias("head"))
-    placed = placed.join(heads, "component").select("node", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     own = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")
-    return rows.select("id", "text_hash", "n_grams", "node").join(placed, "node", "left").select(
-        "id", "text_hash", "n_grams", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+    return groups.settle(rows.select("id", "text_hash", "n_grams", "node"), nodes, links).select(
+        "id", "text_hash", "n_grams", "n_links",
         F.when(F.col("head").isNull(), F.col("id")).otherwise(F.col("head.id")).alias("group_id"),
         F.coalesce(F.col("head") == own, F.lit(True)).alias("kept"))
