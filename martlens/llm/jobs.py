@@ -20,9 +20,13 @@ from martlens.llm.substring_dedup import remove_repeated_passages
 from martlens.llm.suffix_dedup import remove_repeated_bytes
 from martlens.llm.tables import read_table
 from martlens.llm.toxicity import learn_toxicity, score_toxicity
+from martlens.llm.url_filter import judge_urls
 
 #: Documents with at least this toxicity are rejected.
 TOXIC_FROM = 0.3
+#: Sites that pages may not, or may, come from; the longest rule that fits a page decides.
+BLOCKED_SITES = ["net/", "example.com/de/"]
+ALLOWED_SITES = ["example.net/en/", "org/fr/"]
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -100,3 +104,9 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     linked = link_near_vectors(read_table(spark, folder, "embeddings"))
     return linked.select(F.col("id").alias("vec_id"), "n_links", F.col("group_id").alias("component_id"),
                          F.coalesce(F.col("id") == F.col("group_id"), F.lit(True)).alias("kept"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is blocked or allowed, by the listed sites or else by path templates learnt from them."""
+    judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), BLOCKED_SITES, ALLOWED_SITES)
+    return judged.select("rest.page_id", "host", "path", "rule", "verdict", "template", "purity")
