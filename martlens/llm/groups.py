@@ -21,28 +21,31 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
                 root[:] = further
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one edge to a smaller node or only edges from larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return ends.where("out > 1 or out = 1 and into = 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each ``node`` is connected to, as ``component``.
 
     ``edges`` has two long columns. Stars are contracted in turns, first around
-    larger neighbours and then around smaller ones, until nothing changes; every
-    turn is written to the checkpoint folder.
+    larger neighbours and then around smaller ones, until only stars are left;
+    every turn is written to the checkpoint folder.
     """
     left, right = edges.columns
-    edges = (edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).where("a <> b").distinct())
-    before = None
-    while True:
+    edges = edges.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).where("a <> b").distinct().checkpoint()
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         large = both.join(least, "a").where("b > a and b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         edges = (large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(least).distinct().checkpoint())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct())
-        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
 def deal_to_cells(rows: DataFrame, sizes: DataFrame, key: str, part_by: Column, limit: int, buckets: int) -> DataFrame:

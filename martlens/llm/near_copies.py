@@ -160,7 +160,7 @@ def _verify(table: pa.Table, least: list[int], threshold: float) -> pa.Table:
 
 
 def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, threshold: float = 0.8,
-                     sketch_bits: int = 28, cell_rows: int = 1 << 13, cell_grams: int = 1 << 22) -> DataFrame:
+                     sketch_bits: int = 27, cell_rows: int = 1 << 13, cell_grams: int = 1 << 22) -> DataFrame:
     """One row per input row with the group of near copies that it belongs to.
 
     Returns ``id``, ``text_hash`` (of the text), ``n_grams``, ``n_links`` (other
@@ -215,6 +215,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     cells = groups.deal_to_cells(signed.mapInArrow(bands, "key long, node long, marks binary"), sizes, "key", F.col("node"),
                                  cell_rows, max(16, total // _CELL_ROWS))
     loose = groups.components(cells.groupBy("bucket").applyInArrow(lambda t: _connect(t, least), "node long, other long"))
+    bitmap.destroy()
 
     wanted = nodes.join(loose, "node").select("node", "component", "copies", "marks", "n_grams", F.xxhash64("pick.id", "pick.text_hash").alias("row_key")).checkpoint()
     present, _ = sketch.repeated_cells(wanted.select("row_key"), lambda b: iter([np.repeat(scan.mix(b.column(0).to_numpy().view(np.uint64)), 2)]), sketch_bits - 2)
@@ -234,6 +235,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     weight = wanted.agg(F.sum("n_grams")).first()[0] or 0
     cells = groups.deal_to_cells(asked, sizes, "component", F.col("node"), cell_grams, max(16, 2 * weight // cell_grams))
     links = (cells.groupBy("bucket").applyInArrow(lambda t: _verify(t, least, threshold), "node long, other long, links long").checkpoint())
+    present.destroy()
     own = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")
     return groups.settle(rows.select("id", "text_hash", "n_grams", "node"), nodes, links).select(
         "id", "text_hash", "n_grams", "n_links",
