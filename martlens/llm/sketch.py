@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 _RANGE_BITS = 16
-_FLUSH = 16 << 20
+_FLUSH = 4 << 20
 
 
 def _pack(cells: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +108,7 @@ def varied_cells(frame: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[tu
                 inner = (found << np.uint64(bits - _RANGE_BITS)) & np.uint64(0xFFFFFF0000000000)
                 held.append((part[by], (inner | (variant >> np.uint64(24)))[by]))
                 seen += len(found)
-                if sum(len(p) for p, _ in held) >= _FLUSH // 4:
+                if sum(len(p) for p, _ in held) >= _FLUSH // 2:
                     yield from send(held)
         yield from send(held)
         yield pa.record_batch({"part": pa.array([-1], pa.int32()), "cells": pa.array([seen.to_bytes(8, "little")], pa.binary())})

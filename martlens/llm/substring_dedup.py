@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martlens.llm import first_seen, scan, sketch, tables
 
-_FLUSH = 1 << 21
+_FLUSH = 1 << 19
 _LAST = np.iinfo(np.int64).max
 
 
@@ -35,7 +35,7 @@ def _word_windows(part: scan.Slice, window: int):
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              window: int = 20, sketch_bits: int = 29,
-                             bucket_windows: int = 4 << 20) -> DataFrame:
+                             bucket_windows: int = 1 << 20) -> DataFrame:
     """Every row with its remaining words, joined by one space.
 
     Returns ``rest`` (a struct of all columns but the text), ``text``,

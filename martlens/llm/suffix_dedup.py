@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from martlens.llm import first_seen, scan, sketch, tables
 
 _SLICE = 1 << 20
-_FLUSH = 1 << 20
+_FLUSH = 1 << 19
 _LAST = np.iinfo(np.int64).max
 _SCHEMA = first_seen.ARROW_PLACES.append(pa.field("texts", pa.binary()))
 
@@ -182,7 +182,7 @@ def _suffix_runs(table: pa.Table, length: int, anchor: int) -> pa.Table:
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                          anchor: int = 20, sketch_bits: int = 28, bucket_blocks: int = 1 << 20) -> DataFrame:
+                          anchor: int = 20, sketch_bits: int = 28, bucket_blocks: int = 1 << 18) -> DataFrame:
     """Every row with its remaining bytes.
 
     Returns ``rest`` (a struct of all columns but the text), ``kept`` (binary, as

@@ -6,7 +6,8 @@ are also labelled examples. Each host's paths form a tree of segments: segments
 with digits, very long ones and those of a place with many different ones become
 a wildcard, and sibling branches whose continuations look alike statistically are
 merged. A template is rejected when nearly all of its pages are known to be
-blocked; pages without a label count as the average does.
+blocked; pages without a label count half, so a template is never rejected without
+examples.
 """
 
 from __future__ import annotations
@@ -104,7 +105,6 @@ def judge_urls(pages: DataFrame, block: Iterable[str], allow: Iterable[str], url
         tree = (tree.join(crowded, parent, "left").withColumn(f"{name}_name", F.when(F.col("count").isNull(), F.col(f"{name}_name")).otherwise("*"))
                 .drop("count"))
     named = [f"{s}_name" for s in _SEGMENTS]
-    share = tree.agg(F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).first()[0] or 0.0
 
     def grow(table: pa.Table) -> pa.Table:
         hosts: dict[str, list[tuple]] = {}
@@ -115,7 +115,7 @@ def judge_urls(pages: DataFrame, block: Iterable[str], allow: Iterable[str], url
         for site, rows in hosts.items():
             for template, covered in merged_templates(rows):
                 pages, labelled, blocked = (sum(r[k] for r in covered) for k in (3, 4, 5))
-                purity = (blocked + share * (pages - labelled + prior_pages)) / (pages + prior_pages)
+                purity = (blocked + (pages - labelled + prior_pages) / 2) / (pages + prior_pages)
                 out += [(site, *row[:3], template, purity) for row in covered]
         return pa.table(dict(zip(["host", *_SEGMENTS, "template", "purity"], zip(*out, strict=True), strict=True)))
 
