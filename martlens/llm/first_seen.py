@@ -85,15 +85,20 @@ def split(places: Places, bucket: np.ndarray, buckets: int) -> Iterator[tuple[in
     return ((b, by[edges[b]:edges[b + 1]]) for b in range(buckets) if edges[b] < edges[b + 1])
 
 
-def to_buckets(places: Places, buckets: int, inside: bool = True) -> Iterator[dict]:
-    """Rows for the buckets: the first places of each fingerprint, and those already known to be later."""
+def to_buckets(places: Places, buckets: int, inside: bool = True, home: np.ndarray | None = None) -> Iterator[dict]:
+    """Rows for the buckets: the first places of each fingerprint, and those already known to be later.
+
+    ``home`` decides each place's bucket and must be equal for equal fingerprints;
+    the nearer neighbours share it, the fewer rows a text's places come back in.
+    """
     if not len(places.mark):
         return
     late = seen_earlier(places, inside)
     if late.any():
         yield pack(int(places.mark[0] % np.uint64(buckets)), places.take(np.flatnonzero(late)), False)
     rest = places.take(np.flatnonzero(~late))
-    for bucket, index in split(rest, (rest.mark % np.uint64(buckets)).astype(np.int32), buckets):
+    home = rest.mark if home is None else home[~late]
+    for bucket, index in split(rest, (home % np.uint64(buckets)).astype(np.int32), buckets):
         yield pack(bucket, rest.take(index))
 
 

@@ -145,6 +145,15 @@ def windows(words: Words, size: int) -> np.ndarray:
     return index[index + size <= np.repeat(words.first[1:], np.diff(words.first))]
 
 
+def sliding_min(values: np.ndarray, reach: int) -> np.ndarray:
+    """The least of every ``reach`` values in a row."""
+    span = 1
+    while span * 2 <= reach:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[:len(values) - reach + span], values[reach - span:]) if span < reach else values
+
+
 def strings(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """An Arrow column over bytes that are already joined."""
     kind = kind or pa.string()

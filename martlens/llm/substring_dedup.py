@@ -7,7 +7,8 @@ in the same text) is removed. Windows are judged on the texts as given.
 Method: a count-min sketch of all windows, merged from one sketch per
 partition, tells which windows can repeat. Its estimates are never too low, so
 a second pass fingerprints only the windows estimated repeated, groups those
-exactly and loses none.
+exactly and loses none. Windows meet by the least hash of their short word runs,
+which neighbours mostly share, so a repeated passage travels as a few stretches.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from martlens.llm import first_seen, scan, sketch, tables
 
 _FLUSH = 1 << 19
+_ANCHOR = 5
 _LAST = np.iinfo(np.int64).max
 
 
@@ -56,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return first_seen.batches_of(candidate_rows(batches), first_seen.ARROW_PLACES)
 
     def candidate_rows(batches):
-        held, size = [], 0
+        held, homes, size = [], [], 0
         for batch in batches:
             order = batch.column(0).fill_null(_LAST).to_numpy()
             key = batch.column(1).to_numpy()
@@ -65,7 +67,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 chosen = np.flatnonzero(sketch.may_repeat(bitmap.value, marks))
                 if not len(chosen):
                     continue
+                anchor = min(_ANCHOR, window)
+                begin = np.arange(len(names) - anchor + 1)
+                least = scan.sliding_min(scan.PrefixHash(names).of(begin, begin + anchor), window - anchor + 1)
                 at = at[chosen]
+                homes.append(least[at])
                 rows = words.rows()[at]
                 used, local = np.unique(rows, return_inverse=True)
                 check = scan.PrefixHash(scan.mix(names)).of(at, at + window).astype(np.uint32)
@@ -73,10 +79,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                               np.full(len(at), window, np.uint16), order[part.row + used], key[part.row + used]))
                 size += len(at)
                 if size >= _FLUSH:
-                    yield from first_seen.to_buckets(first_seen.merge(held), buckets)
-                    held, size = [], 0
+                    yield from first_seen.to_buckets(first_seen.merge(held), buckets, home=scan.mix(np.concatenate(homes)))
+                    held, homes, size = [], [], 0
         if held:
-            yield from first_seen.to_buckets(first_seen.merge(held), buckets)
+            yield from first_seen.to_buckets(first_seen.merge(held), buckets, home=scan.mix(np.concatenate(homes)))
 
     keyed = docs.select(tables.others(docs, text_col).alias("rest"), F.col(text_col).alias("text"),
                         F.col(id_col).cast("long").alias("order"), tables.row_key(id_col, text_col).alias("row_key"))
