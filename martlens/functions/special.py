@@ -120,20 +120,21 @@ def t_two_sided(t: float | None, dof: float | None) -> float | None:
 
 
 def hyp2f1(a: np.ndarray, b: np.ndarray, c: np.ndarray, z: np.ndarray,
-           tol: float = 1e-12, max_terms: int = 200000) -> np.ndarray:
+           tol: float = 1e-12) -> np.ndarray:
     """Gauss 2F1(a, b; c; z) for 0 <= z < 1 by its power series, element-wise.
 
     Terms are accumulated until every element's term is below ``tol`` times
-    its running sum; convergence slows as z approaches 1, so the loop is
-    bounded by ``max_terms`` and then returns the partial sum.
+    its running sum, which takes more of them as z approaches 1.
     """
     a, b, c, z = (np.asarray(v, dtype=float) for v in (a, b, c, z))
     a, b, c, z = np.broadcast_arrays(a, b, c, z)
+    if (z >= 1).any():
+        raise ValueError("the series needs z < 1")
     term = np.ones_like(z)
     total = np.ones_like(z)
     active = np.ones(z.shape, dtype=bool)
     k = 0
-    while active.any() and k < max_terms:
+    while active.any():
         idx = np.nonzero(active)[0] if z.ndim else None
         if idx is None:
             term = term * (a + k) * (b + k) / ((c + k) * (k + 1.0)) * z

@@ -98,11 +98,11 @@ def _derivatives(f: np.ndarray, n: int, h: float) -> tuple[float, np.ndarray, np
 
 def minimise_penalised(table: DataFrame, loglik: LogLik, columns: Sequence[str],
                        start: Sequence[float], penalty: float, weight: str = "w",
-                       max_iter: int = 60, h: float = 1e-4, tol: float = 1e-11
+                       max_iter: int = 200, h: float = 1e-4, tol: float = 1e-11
                        ) -> tuple[np.ndarray, float]:
     """Minimise -mean loglik(theta) + penalty * sum(theta**2) over theta > 0.
 
-    Works on log(theta). Returns (theta, objective).
+    Works on log(theta). Returns (theta, objective); raises if it has not converged after ``max_iter`` steps.
     """
     def objective(log_params: np.ndarray) -> np.ndarray:
         params = np.exp(np.atleast_2d(log_params))
@@ -142,4 +142,6 @@ def minimise_penalised(table: DataFrame, loglik: LogLik, columns: Sequence[str],
         theta, current = candidates[best], float(values[best])
         if improvement <= tol * max(1.0, abs(current)):
             break
+    else:
+        raise RuntimeError(f"the fit has not converged after {max_iter} steps")
     return np.exp(theta), current

@@ -61,17 +61,19 @@ def average_precision(frame: DataFrame, label: str = "label", score: str = "scor
 
 
 def roc_curve(frame: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """False and true positive rates per threshold; the rate of an absent class is null."""
     cum = cumulative_desc(frame, label, score)
     return cum.select(F.col("score").alias("threshold"),
-                      (F.col("fp") / F.col("n_neg")).alias("fpr"),
-                      (F.col("tp") / F.col("n_pos")).alias("tpr"))
+                      F.try_divide("fp", "n_neg").alias("fpr"),
+                      F.try_divide("tp", "n_pos").alias("tpr"))
 
 
 def pr_curve(frame: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """Precision and recall per threshold; recall is null without positives."""
     cum = cumulative_desc(frame, label, score)
     return cum.select(F.col("score").alias("threshold"),
                       (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
-                      (F.col("tp") / F.col("n_pos")).alias("recall"))
+                      F.try_divide("tp", "n_pos").alias("recall"))
 
 
 def confusion(frame: DataFrame, threshold: float = 0.5, label: str = "label",

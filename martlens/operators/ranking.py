@@ -117,18 +117,22 @@ def exact_quantiles(frame: DataFrame, value: str, probs: Sequence[float],
                     ) -> DataFrame:
     """Linear-interpolated quantiles at position p*(n-1), per group; nulls ignored.
 
-    Exact at any scale: rows are ranked once, then only the two order
-    statistics around each quantile position are kept and interpolated.
+    Exact at any scale: equal values are counted first, so a value that most rows
+    share is one row when the distinct values are ranked; then only the two
+    order statistics around each quantile position are kept and interpolated.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
     base = frame.where(F.col(value).isNotNull()).select(*group_cols, value)
-    ranked = with_positions(base, [F.col(value).asc()], group_cols, pos="_pos", count="_gn")
+    counts = base.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_w"))
+    ranked = with_running_sums(counts, [F.col(value).asc()], ["_w"], group_cols, pos="_pos", count="_k")
+    size, last = F.col("total__w"), F.col("cum__w")
+    holds = lambda at: (at > last - F.col("_w")) & (at <= last)
     picks = []
     for p, name in zip(probs, names):
-        h = F.lit(float(p)) * (F.col("_gn") - 1)
+        h = F.lit(float(p)) * (size - 1)
         lo, hi = F.floor(h) + 1, F.ceil(h) + 1
-        picks += [F.max(F.when(F.col("_pos") == lo, F.col(value))).alias(f"_lo_{name}"),
-                  F.max(F.when(F.col("_pos") == hi, F.col(value))).alias(f"_hi_{name}"),
+        picks += [F.max(F.when(holds(lo), F.col(value))).alias(f"_lo_{name}"),
+                  F.max(F.when(holds(hi), F.col(value))).alias(f"_hi_{name}"),
                   F.first(h - F.floor(h)).alias(f"_fr_{name}")]
     agg = ranked.groupBy(*group_cols).agg(*picks)
     return agg.select(*group_cols, *[

@@ -189,14 +189,14 @@ def class_weight_ratio(modeling: DataFrame, label: str = "returned") -> DataFram
         round_half_even(F.col("negatives") / F.col("positives"), 2)).alias("ratio"))
 
 
-def time_split(modeling: DataFrame, fractions=(0.70, 0.15)) -> DataFrame:
+def time_split(modeling: DataFrame, percents=(70, 15)) -> DataFrame:
     """70/15/15 by position in (first_order_date, customer_id) order."""
     rows = modeling.where(F.col("first_order_date").isNotNull()).select(
         "customer_id", "customer_unique_id", "first_order_date", "returned")
     ranked = with_positions(rows, [F.col("first_order_date").asc(), F.col("customer_id").asc()])
     n = F.col("group_n")
-    train_end = F.floor(n * fractions[0])
-    val_end = F.floor(n * (fractions[0] + fractions[1]))
+    train_end = F.floor(n * percents[0] / 100)
+    val_end = F.floor(n * sum(percents) / 100)
     return ranked.select(
         "customer_id", "customer_unique_id", "first_order_date", "returned",
         F.when(F.col("pos") <= train_end, "train").when(F.col("pos") <= val_end, "val")

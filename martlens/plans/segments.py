@@ -12,8 +12,8 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -215,49 +215,23 @@ def pca_embedding_2d(matrix: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- quality
 
-def silhouette(labelled: DataFrame, label: str = "cluster", sample_n: int = 10000,
-               seed: int = 42) -> DataFrame:
-    """Mean Euclidean silhouette over a seeded sample of at most ``sample_n`` rows.
+def silhouette(labelled: DataFrame, label: str = "cluster") -> DataFrame:
+    """Mean silhouette of all rows by squared Euclidean distance.
 
-    The sample is chosen by a hash of the key, so it does not depend on the
-    partitioning. Its size is bounded by ``sample_n``, so it is shipped to the
-    tasks whole; each task scores its share of the sample against it.
+    Squared distances to a whole cluster follow from its size, sum and sum of
+    squares, so the work grows with the rows and not with their pairs. Null
+    for fewer than two clusters.
     """
-    ordered = labelled.withColumn("__h", F.xxhash64(F.col(KEY), F.lit(seed)))
-    sample = ordered.orderBy("__h", KEY).limit(sample_n).select(KEY, label, "features")
-    rows = sample.collect()
-    if len(rows) < 2:
-        return labelled.sparkSession.createDataFrame([(None, len(rows))],
-                                                     "silhouette double, n bigint")
-    points = np.array([r["features"] for r in rows], dtype=float)
-    labels = np.array([r[label] for r in rows])
-    groups = {g: points[labels == g] for g in np.unique(labels)}
-
-    def score(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float)
-            own = pdf[label].to_numpy()
-            a = np.zeros(len(x))
-            b = np.full(len(x), np.inf)
-            size = {g: len(v) for g, v in groups.items()}
-            for g, members in groups.items():
-                d = np.sqrt(((x[:, None, :] - members[None, :, :]) ** 2).sum(axis=2)).sum(axis=1)
-                mine = own == g
-                if size[g] > 1:
-                    a[mine] = d[mine] / (size[g] - 1)
-                b[~mine] = np.minimum(b[~mine], d[~mine] / size[g])
-            single = np.array([size[g] == 1 for g in own])
-            s = np.where(single | ~np.isfinite(b), 0.0, (b - a) / np.maximum(a, b))
-            yield pd.DataFrame({"s": s})
-
-    scored = sample.mapInPandas(score, "s double")
-    return scored.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).cast("long").alias("n"))
-
-
-def elbow_sweep(matrix: DataFrame, ks=range(2, 11), restarts: int = 3, drop_rule: float = 15.0,
-                sample_n: int = 10000) -> DataFrame:
+    rows = labelled.select(F.col(label).cast("double").alias("prediction"), array_to_vector("features").alias("vec")).persist()
+    try:
+        n, clusters = rows.agg(F.count(F.lit(1)), F.count_distinct("prediction")).first()
+        score = ClusteringEvaluator(featuresCol="vec", distanceMeasure="squaredEuclidean").evaluate(rows) if clusters > 1 else None
+    finally:
+        rows.unpersist()
+    return labelled.sparkSession.createDataFrame([(score, n, "squared_euclidean")], "silhouette double, n bigint, distance string")
+
+
+def elbow_sweep(matrix: DataFrame, ks=range(2, 11), restarts: int = 3, drop_rule: float = 15.0) -> DataFrame:
     """Within-cluster error and silhouette per k; the elbow is the first k whose
     error drop from the previous k is below ``drop_rule`` percent."""
     spark = matrix.sparkSession
@@ -268,7 +242,7 @@ def elbow_sweep(matrix: DataFrame, ks=range(2, 11), restarts: int = 3, drop_rule
             model = _fit_best_kmeans(vectors, k, range(1, restarts + 1), 300)
             labelled = model.transform(vectors).select(
                 KEY, F.col("cluster").cast("int").alias("cluster"), "features")
-            sil = silhouette(labelled, sample_n=sample_n).first()["silhouette"]
+            sil = silhouette(labelled).first()["silhouette"]
             rows.append((k, float(model.summary.trainingCost), sil))
     finally:
         vectors.unpersist()

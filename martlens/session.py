@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tempfile
 import uuid
 import zipfile
 
@@ -66,8 +67,8 @@ def ship_package(spark: SparkSession) -> None:
 
     A deployment that already ships the package (``--py-files`` or an
     installed wheel) may set ``martlens.shipPackage`` to ``false``. Otherwise
-    the package sources are zipped into the shared work folder and added with
-    ``addPyFile``, the same mechanism ``--py-files`` uses.
+    the package sources are zipped on the driver, and ``addPyFile`` sends the
+    archive to every executor, as ``--py-files`` does.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
@@ -75,9 +76,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
     if spark.conf.get("martlens.shipPackage", "true").lower() == "false":
         return
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     sources = sorted(
         os.path.join(folder, name)
@@ -87,15 +85,10 @@ def ship_package(spark: SparkSession) -> None:
     for path in sources:
         with open(path, "rb") as handle:
             digest.update(path.encode() + handle.read())
-    target_dir = os.path.join(root.removeprefix("file:"), "martlens", "pyfiles")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"martlens-{digest.hexdigest()[:16]}.zip")
-    if not os.path.exists(target):
-        partial = f"{target}.{os.getpid()}.part"
-        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as archive:
-            for path in sources:
-                archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-        os.replace(partial, target)
+    target = os.path.join(tempfile.mkdtemp(prefix="martlens-"), f"martlens-{digest.hexdigest()[:16]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sources:
+            archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(target)
 
 

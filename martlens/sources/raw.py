@@ -69,6 +69,7 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame | Non
             raise
     try:
         return (spark.read.schema(schema).option("header", True)
+                .option("multiLine", True).option("escape", '"')
                 .option("mode", "PERMISSIVE").csv(f"{base}/{name}.csv"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):

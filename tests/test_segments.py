@@ -111,7 +111,7 @@ def test_silhouette_matches_brute_force(spark):
                                    enumerate(zip(lab, x))],
                                   "customer_id string, cluster int, features array<double>")
     got = segments.silhouette(frame).first()["silhouette"]
-    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    d = ((x[:, None] - x[None]) ** 2).sum(axis=2)
     s = []
     for i in range(len(x)):
         own = lab == lab[i]
@@ -119,3 +119,10 @@ def test_silhouette_matches_brute_force(spark):
         b = d[i, ~own].mean()
         s.append((b - a) / max(a, b))
     assert got == pytest.approx(np.mean(s), rel=1e-9)
+
+
+def test_silhouette_scores_every_row(spark):
+    frame = spark.range(12000).selectExpr("string(id) as customer_id", "int(id % 3) as cluster", "array(double(id % 3), 0d) as features")
+    row = segments.silhouette(frame).first()
+    assert (row["silhouette"], row["n"], row["distance"]) == (1.0, 12000, "squared_euclidean")
+    assert segments.silhouette(frame.where("cluster = 1")).first()["silhouette"] is None
