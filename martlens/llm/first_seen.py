@@ -70,10 +70,13 @@ def seen_earlier(places: Places, inside: bool = True) -> np.ndarray:
 
 
 def pack(bucket: int, places: Places, marked: bool = True) -> dict:
-    """One row for a bucket; without marks, places that are known to be later."""
+    """One row for a bucket; without marks, places that are known to be later.
+
+    Offsets are kept as steps, which are small and compress well.
+    """
     used, counts = np.unique(places.row, return_counts=True)
     marks = np.concatenate([places.mark.view(np.uint8), places.check.astype(np.uint32).view(np.uint8)]) if marked else b""
-    return {"bucket": bucket, "marks": bytes(marks), "offsets": places.offset.astype(np.uint32).tobytes(),
+    return {"bucket": bucket, "marks": bytes(marks), "offsets": np.diff(places.offset.astype(np.uint32), prepend=np.uint32(0)).tobytes(),
             "sizes": places.size.astype(np.uint16).tobytes(), "counts": counts.astype(np.uint32).tobytes(),
             "orders": places.order[used].tobytes(), "keys": places.key[used].tobytes()}
 
@@ -116,7 +119,7 @@ def read_places(table: pa.Table | pa.RecordBatch) -> tuple[Places, Places]:
     found: tuple[list[Places], list[Places]] = ([], [])
     read = lambda x, kind: np.frombuffer(x.as_buffer(), kind)
     for marks, offsets, sizes, counts, orders, keys in zip(*(table[n] for n in _FIELDS), strict=True):
-        offset, counts = read(offsets, np.uint32), read(counts, np.uint32)
+        offset, counts = np.cumsum(read(offsets, np.uint32), dtype=np.uint32), read(counts, np.uint32)
         size, known = len(offset), not len(marks.as_buffer())
         body = np.zeros(12 * size, np.uint8) if known else read(marks, np.uint8)
         found[known].append(Places(body[:8 * size].view(np.uint64), body[8 * size:].view(np.uint32),

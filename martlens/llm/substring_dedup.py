@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martlens.llm import first_seen, scan, sketch, tables
 
-_FLUSH = 1 << 19
+_FLUSH = 1 << 20
 _ANCHOR = 5
 _LAST = np.iinfo(np.int64).max
 
