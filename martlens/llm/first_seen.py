@@ -4,19 +4,23 @@ A task describes a place (a stretch of a text) by a 96-bit fingerprint, its
 size and its position: the order value of its row and the offset inside. Places with equal
 fingerprints meet in one bucket, where all but the earliest are reported. Each
 task first settles what it can by itself, so a bucket gets one place per
-fingerprint and task however often a passage repeats.
+fingerprint and task however often a passage repeats. What a bucket finds goes
+back in one row for each range of texts, not one for each text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from martlens.llm import scan
 
 PLACE_SCHEMA = "bucket int, marks binary, offsets binary, sizes binary, counts binary, orders binary, keys binary"
-RUN_SCHEMA = "row_key long, runs binary"
+_RUN = np.dtype([("key", np.int64), ("begin", np.uint32), ("end", np.uint32)])
 _FIELDS = ("marks", "offsets", "sizes", "counts", "orders", "keys")
 
 
@@ -72,13 +76,13 @@ def seen_earlier(places: Places, inside: bool = True) -> np.ndarray:
 def pack(bucket: int, places: Places, marked: bool = True) -> dict:
     """One row for a bucket; without marks, places that are known to be later.
 
-    Offsets are kept as steps, which are small and compress well.
+    Offsets and order values are kept as steps, which are small and compress well.
     """
     used, counts = np.unique(places.row, return_counts=True)
     marks = np.concatenate([places.mark.view(np.uint8), places.check.astype(np.uint32).view(np.uint8)]) if marked else b""
     return {"bucket": bucket, "marks": bytes(marks), "offsets": np.diff(places.offset.astype(np.uint32), prepend=np.uint32(0)).tobytes(),
             "sizes": places.size.astype(np.uint16).tobytes(), "counts": counts.astype(np.uint32).tobytes(),
-            "orders": places.order[used].tobytes(), "keys": places.key[used].tobytes()}
+            "orders": np.diff(places.order[used], prepend=np.int64(0)).tobytes(), "keys": places.key[used].tobytes()}
 
 
 def split(places: Places, bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -124,43 +128,58 @@ def read_places(table: pa.Table | pa.RecordBatch) -> tuple[Places, Places]:
         body = np.zeros(12 * size, np.uint8) if known else read(marks, np.uint8)
         found[known].append(Places(body[:8 * size].view(np.uint64), body[8 * size:].view(np.uint32),
                                    np.repeat(np.arange(len(counts)), counts), offset, read(sizes, np.uint16),
-                                   read(orders, np.int64), read(keys, np.int64)))
+                                   np.cumsum(read(orders, np.int64)), read(keys, np.int64)))
     none = np.empty(0, np.int64)
     empty = Places(none.astype(np.uint64), none.astype(np.uint32), none, none, none, none, none)
     return tuple(merge(x) if x else empty for x in found)
 
 
-def to_runs(places: Places) -> pa.Table:
-    """What the places cover, as (begin, end) pairs of 32 bits in one row per text.
-
-    Of two places in one text, the one that begins first must not end last.
-    """
+def to_runs(places: Places, ranges: int) -> pa.Table:
+    """What the places cover, as runs of the texts' keys, in one row per range of keys."""
     by = np.lexsort((places.offset, places.row))
-    row, offset = places.row[by], places.offset[by].astype(np.int64)
-    end = offset + places.size[by]
+    row = places.row[by].astype(np.int64)
+    offset = (row << 32) + places.offset[by]
+    end = np.maximum.accumulate(offset + places.size[by])
     begin = np.ones(len(row), bool)
-    begin[1:] = (row[1:] != row[:-1]) | (offset[1:] > end[:-1])
+    begin[1:] = offset[1:] > end[:-1]
     at = np.flatnonzero(begin)
     last = np.append(at[1:], len(row)) - 1 if len(at) else at
-    pairs = np.stack([offset[at], end[last]], axis=1).astype(np.uint32)
-    owner, first = np.unique(row[at], return_index=True)
-    edges = np.append(first, len(at)).astype(np.int32) * 8
-    body = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(pairs))])
-    return pa.table({"row_key": pa.array(places.key[owner], pa.int64()), "runs": body})
+    runs = np.empty(len(at), _RUN)
+    runs["key"], runs["begin"], runs["end"] = places.key[row[at]], offset[at] - (row[at] << 32), end[last] - (row[at] << 32)
+    part = (runs["key"].view(np.uint64) % np.uint64(ranges)).astype(np.int32)
+    by = np.argsort(part, kind="stable")
+    used, first = np.unique(part[by], return_index=True)
+    return pa.table({"part": used, "runs": _binaries(runs[by], first)})
+
+
+def _binaries(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The values as binaries that begin at the places of ``first``."""
+    edges = (np.append(first, len(values)) * values.itemsize).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(edges), pa.py_buffer(values.tobytes())]).cast(pa.binary())
+
+
+def _by_text(table: pa.Table) -> pa.Table:
+    """The runs of a range of keys, as (begin, end) pairs of 32 bits in one row per text."""
+    runs = np.concatenate([np.frombuffer(x.as_buffer(), _RUN) for x in table["runs"]])
+    runs = runs[np.argsort(runs["key"], kind="stable")]
+    keys, first = np.unique(runs["key"], return_index=True)
+    return pa.table({"row_key": keys, "runs": _binaries(np.stack([runs["begin"], runs["end"]], axis=1).view(np.uint64).ravel(), first)})
+
+
+def find_runs(places: DataFrame, resolve: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Settle every bucket with ``resolve`` and gather the runs of each text: row_key, runs."""
+    return (places.groupBy("bucket").applyInArrow(resolve, "part int, runs binary")
+            .groupBy("part").applyInArrow(lambda table: _by_text(table), "row_key long, runs binary"))
 
 
-def report_later(table: pa.Table, inside: bool = True) -> pa.Table:
+def report_later(table: pa.Table, ranges: int, inside: bool = True) -> pa.Table:
     """What the later places of one bucket cover."""
     compared, known = read_places(table)
     late = compared.take(np.flatnonzero(seen_earlier(compared, inside)))
-    return to_runs(merge([late, known]))
+    return to_runs(merge([late, known]), ranges)
 
 
-def covered(pieces, size: int) -> np.ndarray:
-    """Mask of the places of one text that lie in the runs of ``pieces``."""
-    change = np.zeros(size + 1, np.int64)
-    for piece in pieces or ():
-        pairs = np.frombuffer(piece, np.uint32).reshape(-1, 2)
-        np.add.at(change, pairs[:, 0], 1)
-        np.add.at(change, pairs[:, 1], -1)
-    return np.cumsum(change[:-1]) > 0
+def covered(runs: bytes, size: int) -> np.ndarray:
+    """Mask of the places of one text that lie in its runs."""
+    pairs = np.frombuffer(runs, np.uint32).reshape(-1, 2)
+    return scan.cover(pairs[:, 0], pairs[:, 1], size)

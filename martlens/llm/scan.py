@@ -154,6 +154,35 @@ def sliding_min(values: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(values[:len(values) - reach + span], values[reach - span:]) if span < reach else values
 
 
+def find_blocks(hashes: PrefixHash, offsets: np.ndarray, length: int, anchor: int):
+    """Blocks of neighbouring windows that share an anchor.
+
+    The anchor of a window of ``length`` items is its stretch of ``anchor`` items
+    with the least hash. Equal windows have equal anchors at equal distances, and
+    no window occurs twice in a block. Returns the start and end of each block,
+    its anchor's place and hash, and its own hash.
+    """
+    none = np.empty(0, np.int64)
+    size = len(hashes.sums) - 1
+    if size < length:
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
+    place = np.arange(size - anchor + 1)
+    names = hashes.of(place, place + anchor)
+    least = sliding_min((names & np.uint64(0xFFFFFFFF00000000)) | place.astype(np.uint64), length - anchor + 1)
+    where = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    crossing = (offsets[1:-1, None] - np.arange(1, length)).ravel()
+    inside = np.ones(len(where), bool)
+    inside[crossing[(crossing >= 0) & (crossing < len(where))]] = False
+    change = np.append(True, where[1:] != where[:-1])
+    change[1:] |= ~inside[:-1]
+    start = np.flatnonzero(inside & change)
+    last = np.append(change[1:], True)
+    last[:-1] |= ~inside[1:]
+    end = np.flatnonzero(inside & last) + length
+    at = where[start]
+    return start, end, at, names[at], hashes.of(start, end)
+
+
 def strings(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """An Arrow column over bytes that are already joined."""
     kind = kind or pa.string()

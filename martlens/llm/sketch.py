@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 _RANGE_BITS = 16
 _FLUSH = 4 << 20
+_HOT = 1 << 12
 
 
 def _pack(cells: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +97,10 @@ def varied_cells(frame: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[tu
                  bits: int) -> tuple[Broadcast, int]:
     """Sketch (hash, variant) pairs, where a variant is another hash of what stands around the first.
 
-    Returns two broadcast bitmaps, for :func:`may_repeat`: cells touched at least
-    twice, and cells where one hash has at least two variants. Also the number of pairs.
+    Counts are kept for ``2 ** (bits + 8)`` cells, as a list of those touched, and
+    folded into ``2 ** bits`` to be sent. Returns three broadcast bitmaps, for
+    :func:`may_repeat`: hashes counted at least twice, those with at least two
+    variants, and hot ones, counted ``_HOT`` times. Also the number of pairs.
     """
     def touch(batches):
         seen, held = 0, []
@@ -127,6 +130,17 @@ def varied_cells(frame: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[tu
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, known, fresh, total = np.zeros(1 << _RANGE_BITS, np.int64), np.empty(0, np.uint64), [], 0
+        again, varied = np.zeros((2, 1 << _RANGE_BITS), bool)
+
+        def settle():
+            pairs = np.sort(np.concatenate([known, *fresh]))
+            fresh.clear()
+            same = pairs[1:] >> np.uint64(40) == pairs[:-1] >> np.uint64(40)
+            new = pairs[1:] != pairs[:-1]
+            again[pairs[1:][same] >> np.uint64(48)] = True
+            varied[pairs[1:][same & new] >> np.uint64(48)] = True
+            return pairs[np.append(True, new)] if len(pairs) else pairs
+
         for batch in batches:
             part = batch["part"][0].as_py()
             if part < 0:
@@ -135,18 +149,15 @@ def varied_cells(frame: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[tu
             fresh += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch["cells"]]
             counts += np.bincount(np.concatenate(fresh[-len(batch):]) >> np.uint64(48), minlength=1 << _RANGE_BITS)
             if sum(map(len, fresh)) >= 1 << 20:
-                known, fresh = np.unique(np.concatenate([known, *fresh])), []
+                known = settle()
         if part < 0:
             body = total.to_bytes(8, "little")
         else:
-            known = np.unique(np.concatenate([known, *fresh]))
-            same = known[1:] >> np.uint64(40) == known[:-1] >> np.uint64(40)
-            varied = np.zeros(1 << _RANGE_BITS, bool)
-            varied[known[1:][same] >> np.uint64(48)] = True
-            body = np.packbits(np.stack([counts >= 2, varied]), axis=1, bitorder="little").tobytes()
+            settle()
+            body = np.packbits(np.stack([again, varied, counts >= _HOT]), axis=1, bitorder="little").tobytes()
         yield pa.record_batch({"part": pa.array([part], pa.int32()), "cells": pa.array([body], pa.binary())})
 
-    bitmaps, total = _gather(frame, touch, merge, bits, 2)
+    bitmaps, total = _gather(frame, touch, merge, bits, 3)
     return frame.sparkSession.sparkContext.broadcast(bitmaps), total
 
 

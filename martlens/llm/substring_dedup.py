@@ -4,11 +4,13 @@ A window is ``window`` consecutive words of one text. Every word covered by a
 window whose words also start earlier (in a row with a smaller id, or earlier
 in the same text) is removed. Windows are judged on the texts as given.
 
-Method: a count-min sketch of all windows, merged from one sketch per
-partition, tells which windows can repeat. Its estimates are never too low, so
-a second pass fingerprints only the windows estimated repeated, groups those
-exactly and loses none. Windows meet by the least hash of their short word runs,
-which neighbours mostly share, so a repeated passage travels as a few stretches.
+Method: a count-min sketch, merged from one sketch per partition, tells which
+windows can repeat. Windows are counted by their anchor, the run of ``anchor``
+words in them with the least hash, which neighbours mostly share. Equal windows
+have equal anchors, so the estimates are never too low, and a second pass groups
+only what is estimated repeated and loses none. It sends neighbours with one
+anchor as a block, and single windows only where an anchor stands in different
+blocks.
 """
 
 from __future__ import annotations
@@ -20,24 +22,19 @@ from pyspark.sql import functions as F
 
 from martlens.llm import first_seen, scan, sketch, tables
 
-_FLUSH = 1 << 20
-_ANCHOR = 5
+_FLUSH = 1 << 18
 _LAST = np.iinfo(np.int64).max
 
 
-def _word_windows(part: scan.Slice, window: int):
-    """First words of the windows of a slice with both parts of their fingerprints, and its words."""
+def _word_hashes(part: scan.Slice) -> tuple[scan.Words, np.ndarray]:
+    """The words of a slice and a hash of each."""
     words = scan.find_words(part.data, part.offsets, scan.NOT_BLANK)
-    at = scan.windows(words, window)
-    if not len(at):
-        return words, at, at.astype(np.uint64), None
-    names = scan.PrefixHash.of_bytes(part.data).of(words.start, words.end)
-    return words, at, scan.PrefixHash(names).of(at, at + window), names
+    return words, scan.PrefixHash.of_bytes(part.data).of(words.start, words.end)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 20, sketch_bits: int = 29,
-                             bucket_windows: int = 1 << 20) -> DataFrame:
+                             window: int = 20, anchor: int = 5, sketch_bits: int = 28,
+                             bucket_blocks: int = 1 << 18) -> DataFrame:
     """Every row with its remaining words, joined by one space.
 
     Returns ``rest`` (a struct of all columns but the text), ``text``,
@@ -45,51 +42,68 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     empty. Rows with a null id count as the latest. Rows that share id and text
     count as one text, so none of them is removed for the others; rows that
     share only the id are ordered by the place in the text. The sketch takes
-    ``2 ** (sketch_bits - 3)`` bytes of each worker whatever the input.
+    ``3 * 2 ** (sketch_bits - 3)`` bytes of each worker whatever the input.
     """
-    def all_windows(batch: pa.RecordBatch):
+    anchor = min(anchor, window)
+
+    def all_blocks(batch: pa.RecordBatch):
         for part in scan.slices(batch.column(0)):
-            yield _word_windows(part, window)[2]
+            words, names = _word_hashes(part)
+            yield scan.find_blocks(scan.PrefixHash(names), words.first, window, anchor)[3:5]
 
-    bitmap, total = sketch.repeated_cells(docs.select(text_col), all_windows, sketch_bits)
-    buckets = max(16, -(-total // bucket_windows))
+    bitmaps, total = sketch.varied_cells(docs.select(text_col), all_blocks, sketch_bits)
+    buckets = max(16, -(-total // bucket_blocks))
 
     def candidates(batches):
         return first_seen.batches_of(candidate_rows(batches), first_seen.ARROW_PLACES)
 
     def candidate_rows(batches):
-        held, homes, size = [], [], 0
+        held, inner, size = [], [], 0
         for batch in batches:
             order = batch.column(0).fill_null(_LAST).to_numpy()
             key = batch.column(1).to_numpy()
             for part in scan.slices(batch.column(2)):
-                words, at, marks, names = _word_windows(part, window)
-                chosen = np.flatnonzero(sketch.may_repeat(bitmap.value, marks))
+                words, names = _word_hashes(part)
+                hashes, checks = scan.PrefixHash(names), scan.PrefixHash(scan.mix(names))
+                start, end, _, anchors, marks = scan.find_blocks(hashes, words.first, window, anchor)
+                again, varied, hot = (sketch.may_repeat(plane, anchors) for plane in bitmaps.value)
+                chosen = np.flatnonzero(again)
                 if not len(chosen):
                     continue
-                anchor = min(_ANCHOR, window)
-                begin = np.arange(len(names) - anchor + 1)
-                least = scan.sliding_min(scan.PrefixHash(names).of(begin, begin + anchor), window - anchor + 1)
-                at = at[chosen]
-                homes.append(least[at])
-                rows = words.rows()[at]
-                used, local = np.unique(rows, return_inverse=True)
-                check = scan.PrefixHash(scan.mix(names)).of(at, at + window).astype(np.uint32)
-                held.append(first_seen.Places(marks[chosen], check, local, at - words.first[rows],
-                                              np.full(len(at), window, np.uint16), order[part.row + used], key[part.row + used]))
-                size += len(at)
-                if size >= _FLUSH:
-                    yield from first_seen.to_buckets(first_seen.merge(held), buckets, home=scan.mix(np.concatenate(homes)))
-                    held, homes, size = [], [], 0
+                start, end = start[chosen], end[chosen]
+                row = np.searchsorted(words.first, start, "right") - 1
+                used, local = np.unique(row, return_inverse=True)
+                held.append(first_seen.Places(marks[chosen], checks.of(start, end).astype(np.uint32), local, start - words.first[row],
+                                              end - start, order[part.row + used], key[part.row + used]))
+                # the windows of blocks that differ from others with their anchor
+                count = np.where(varied[chosen], end - start - window + 1, 0)
+                block = np.repeat(np.arange(len(start)), count)
+                step = np.arange(len(block)) - np.repeat(np.cumsum(count) - count, count)
+                at = start[block] + step
+                mark = hashes.of(at, at + window)
+                home = np.where(hot[chosen][block], mark, scan.mix(anchors[chosen][block]))
+                inner.append((block + size, step, mark, checks.of(at, at + window).astype(np.uint32), home))
+                size += len(start)
+            if size >= _FLUSH:
+                yield from flush(held, inner)
+                held, inner, size = [], [], 0
         if held:
-            yield from first_seen.to_buckets(first_seen.merge(held), buckets, home=scan.mix(np.concatenate(homes)))
+            yield from flush(held, inner)
+
+    def flush(held, inner):
+        blocks = first_seen.merge(held)
+        yield from first_seen.to_buckets(blocks, buckets)
+        block, step, mark, check, home = (np.concatenate(x) for x in zip(*inner, strict=True))
+        left = np.flatnonzero(~first_seen.seen_earlier(blocks)[block])
+        block = block[left]
+        windows = blocks._replace(mark=mark[left], check=check[left], row=blocks.row[block],
+                                  offset=blocks.offset[block] + step[left], size=np.full(len(left), window))
+        yield from first_seen.to_buckets(windows, buckets, home=home[left])
 
     keyed = docs.select(tables.others(docs, text_col).alias("rest"), F.col(text_col).alias("text"),
                         F.col(id_col).cast("long").alias("order"), tables.row_key(id_col, text_col).alias("row_key"))
-    found = (keyed.select("order", "row_key", "text")
-             .mapInArrow(candidates, first_seen.PLACE_SCHEMA)
-             .groupBy("bucket").applyInArrow(lambda table: first_seen.report_later(table), first_seen.RUN_SCHEMA)
-             .groupBy("row_key").agg(F.collect_list("runs").alias("runs")))
+    places = keyed.select("order", "row_key", "text").mapInArrow(candidates, first_seen.PLACE_SCHEMA)
+    found = first_seen.find_runs(places, lambda table: first_seen.report_later(table, buckets))
     joined = keyed.join(found, "row_key", "left").select("rest", "text", "runs")
 
     def cut(batches):

@@ -95,36 +95,6 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray, depth: in
     return by, equal
 
 
-def find_blocks(part: scan.Slice, length: int, anchor: int):
-    """Blocks of windows with one anchor: (start, end, anchor's place, anchor's hash, block's hash)."""
-    hashes = scan.PrefixHash.of_bytes(part.data)
-    none = np.empty(0, np.int64)
-    size = len(part.data)
-    if size < length:
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
-    place = np.arange(size - anchor + 1)
-    names = hashes.of(place, place + anchor)
-    least = (names & np.uint64(0xFFFFFFFF00000000)) | place.astype(np.uint64)
-    reach, span = length - anchor + 1, 1
-    while span * 2 <= reach:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    if span < reach:
-        least = np.minimum(least[:len(least) - reach + span], least[reach - span:])
-    where = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    crossing = (part.offsets[1:-1, None] - np.arange(1, length)).ravel()
-    inside = np.ones(len(where), bool)
-    inside[crossing[(crossing >= 0) & (crossing < len(where))]] = False
-    change = np.append(True, where[1:] != where[:-1])
-    change[1:] |= ~inside[:-1]
-    start = np.flatnonzero(inside & change)
-    last = np.append(change[1:], True)
-    last[:-1] |= ~inside[1:]
-    end = np.flatnonzero(inside & last) + length
-    at = where[start]
-    return start, end, at, names[at], hashes.of(start, end)
-
-
 def _repeats(keys: np.ndarray, there: np.ndarray) -> np.ndarray:
     """Which of the keys that are ``there`` occur more than once."""
     out = np.zeros(len(keys), bool)
@@ -136,7 +106,7 @@ def _repeats(keys: np.ndarray, there: np.ndarray) -> np.ndarray:
     return out
 
 
-def _suffix_runs(table: pa.Table, length: int, anchor: int) -> pa.Table:
+def _suffix_runs(table: pa.Table, length: int, anchor: int, ranges: int) -> pa.Table:
     """Sort the suffixes of different blocks with equal anchors; report windows that an earlier document has.
 
     A window reaches half of its rest beyond its anchor on one side at least. So
@@ -178,7 +148,7 @@ def _suffix_runs(table: pa.Table, length: int, anchor: int) -> pa.Table:
     late = by[order > np.repeat(earliest, np.diff(np.append(starts, len(by))))]
     found = blocks.take(owner[late])
     return first_seen.to_runs(found._replace(offset=found.offset.astype(np.int64) + step[late],
-                                             size=np.full(len(late), length)))
+                                             size=np.full(len(late), length)), ranges)
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
@@ -194,7 +164,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     def all_blocks(batch: pa.RecordBatch):
         for part in scan.slices(batch.column(0), _SLICE):
-            yield find_blocks(part, length, anchor)[3:5]
+            yield scan.find_blocks(scan.PrefixHash.of_bytes(part.data), part.offsets, length, anchor)[3:5]
 
     bitmaps, total = sketch.varied_cells(docs.select(text_col), all_blocks, sketch_bits)
     buckets = max(16, -(-total // bucket_blocks))
@@ -208,8 +178,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             order = batch.column(0).fill_null(_LAST).to_numpy()
             key = batch.column(1).to_numpy()
             for part in scan.slices(batch.column(2), _SLICE):
-                start, end, at, names, marks = find_blocks(part, length, anchor)
-                again, varied = (sketch.may_repeat(plane, names) for plane in bitmaps.value)
+                start, end, at, names, marks = scan.find_blocks(scan.PrefixHash.of_bytes(part.data), part.offsets, length, anchor)
+                again, varied, _ = (sketch.may_repeat(plane, names) for plane in bitmaps.value)
                 chosen = np.flatnonzero(again)
                 if not len(chosen):
                     continue
@@ -243,15 +213,13 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def resolve(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < buckets:
-            return first_seen.report_later(table, inside=False)
-        return _suffix_runs(table, length, anchor)
+            return first_seen.report_later(table, buckets, inside=False)
+        return _suffix_runs(table, length, anchor, buckets)
 
     keyed = docs.select(tables.others(docs, text_col).alias("rest"), F.col(text_col).alias("text"),
                         F.col(id_col).cast("long").alias("order"), tables.row_key(id_col, text_col).alias("row_key"))
-    found = (keyed.select("order", "row_key", "text")
-             .mapInArrow(candidates, first_seen.PLACE_SCHEMA + ", texts binary")
-             .groupBy("bucket").applyInArrow(resolve, first_seen.RUN_SCHEMA)
-             .groupBy("row_key").agg(F.collect_list("runs").alias("runs")))
+    places = keyed.select("order", "row_key", "text").mapInArrow(candidates, first_seen.PLACE_SCHEMA + ", texts binary")
+    found = first_seen.find_runs(places, resolve)
     joined = keyed.join(found, "row_key", "left").select("rest", "text", "runs")
 
     def cut(batches):
