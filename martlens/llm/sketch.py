@@ -98,9 +98,8 @@ def varied_cells(frame: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[tu
     """Sketch (hash, variant) pairs, where a variant is another hash of what stands around the first.
 
     Counts are kept for ``2 ** (bits + 8)`` cells, as a list of those touched, and
-    folded into ``2 ** bits`` to be sent. Returns three broadcast bitmaps, for
-    :func:`may_repeat`: hashes counted at least twice, those with at least two
-    variants, and hot ones, counted ``_HOT`` times. Also the number of pairs.
+    folded into ``2 ** bits`` to be sent. Returns two broadcast bitmaps for
+    :func:`repeats_of`, and the number of pairs.
     """
     def touch(batches):
         seen, held = 0, []
@@ -154,10 +153,10 @@ def varied_cells(frame: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[tu
             body = total.to_bytes(8, "little")
         else:
             settle()
-            body = np.packbits(np.stack([again, varied, counts >= _HOT]), axis=1, bitorder="little").tobytes()
+            body = np.packbits(np.stack([again & (~varied | (counts >= _HOT)), varied]), axis=1, bitorder="little").tobytes()
         yield pa.record_batch({"part": pa.array([part], pa.int32()), "cells": pa.array([body], pa.binary())})
 
-    bitmaps, total = _gather(frame, touch, merge, bits, 3)
+    bitmaps, total = _gather(frame, touch, merge, bits, 2)
     return frame.sparkSession.sparkContext.broadcast(bitmaps), total
 
 
@@ -166,3 +165,9 @@ def may_repeat(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bits = (len(bitmap) * 8).bit_length() - 1
     cells = hashes >> np.uint64(64 - bits)
     return (bitmap[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def repeats_of(bitmaps: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which hashes may occur twice, which of them with different variants, and which of those ``_HOT`` times."""
+    one, varied = (may_repeat(plane, hashes) for plane in bitmaps)
+    return one | varied, varied, one & varied

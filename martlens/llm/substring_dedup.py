@@ -33,7 +33,7 @@ def _word_hashes(part: scan.Slice) -> tuple[scan.Words, np.ndarray]:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 20, anchor: int = 5, sketch_bits: int = 28,
+                             window: int = 20, anchor: int = 5, sketch_bits: int = 27,
                              bucket_blocks: int = 1 << 18) -> DataFrame:
     """Every row with its remaining words, joined by one space.
 
@@ -42,7 +42,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     empty. Rows with a null id count as the latest. Rows that share id and text
     count as one text, so none of them is removed for the others; rows that
     share only the id are ordered by the place in the text. The sketch takes
-    ``3 * 2 ** (sketch_bits - 3)`` bytes of each worker whatever the input.
+    ``2 ** (sketch_bits - 2)`` bytes of each worker whatever the input.
     """
     anchor = min(anchor, window)
 
@@ -66,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 words, names = _word_hashes(part)
                 hashes, checks = scan.PrefixHash(names), scan.PrefixHash(scan.mix(names))
                 start, end, _, anchors, marks = scan.find_blocks(hashes, words.first, window, anchor)
-                again, varied, hot = (sketch.may_repeat(plane, anchors) for plane in bitmaps.value)
+                again, varied, hot = sketch.repeats_of(bitmaps.value, anchors)
                 chosen = np.flatnonzero(again)
                 if not len(chosen):
                     continue

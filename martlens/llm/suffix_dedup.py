@@ -152,7 +152,7 @@ def _suffix_runs(table: pa.Table, length: int, anchor: int, ranges: int) -> pa.T
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                          anchor: int = 20, sketch_bits: int = 28, bucket_blocks: int = 1 << 18) -> DataFrame:
+                          anchor: int = 20, sketch_bits: int = 27, bucket_blocks: int = 1 << 18) -> DataFrame:
     """Every row with its remaining bytes.
 
     Returns ``rest`` (a struct of all columns but the text), ``kept`` (binary, as
@@ -179,7 +179,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             key = batch.column(1).to_numpy()
             for part in scan.slices(batch.column(2), _SLICE):
                 start, end, at, names, marks = scan.find_blocks(scan.PrefixHash.of_bytes(part.data), part.offsets, length, anchor)
-                again, varied, _ = (sketch.may_repeat(plane, names) for plane in bitmaps.value)
+                again, varied, _ = sketch.repeats_of(bitmaps.value, names)
                 chosen = np.flatnonzero(again)
                 if not len(chosen):
                     continue
