@@ -179,7 +179,7 @@ def report_later(table: pa.Table, ranges: int, inside: bool = True) -> pa.Table:
     return to_runs(merge([late, known]), ranges)
 
 
-def covered(runs: bytes, size: int) -> np.ndarray:
-    """Mask of the places of one text that lie in its runs."""
-    pairs = np.frombuffer(runs, np.uint32).reshape(-1, 2)
-    return scan.cover(pairs[:, 0], pairs[:, 1], size)
+def covered(runs: bytes | None, size: int, beyond: int = 0) -> np.ndarray:
+    """Mask of the places of one text that lie in its runs, or up to ``beyond`` places after one."""
+    pairs = np.frombuffer(runs or b"", np.uint32).reshape(-1, 2)
+    return scan.cover(pairs[:, 0], pairs[:, 1] + np.uint32(beyond), size)

@@ -12,8 +12,9 @@ unit that travels:
 
 * a sketch of all (anchor, block) pairs tells which anchors occur again and
   which stand in different blocks;
-* blocks with equal content are collapsed to the earliest document's;
-* the suffixes of the remaining different blocks are sorted in groups, by a merge
+* blocks with equal content are collapsed to the earliest document's, by their
+  fingerprints alone;
+* the suffixes of the different blocks that remain are sorted in groups, by a merge
   sort that compares two suffixes through hashes of their prefixes and binary
   search for the common extension. Neighbours in that order that agree in
   ``length`` bytes are equal windows, which is verified byte by byte.
@@ -30,6 +31,7 @@ from martlens.llm import first_seen, scan, sketch, tables
 
 _SLICE = 1 << 20
 _FLUSH = 1 << 19
+_FLUSH_TEXTS = 1 << 17
 _LAST = np.iinfo(np.int64).max
 _SCHEMA = first_seen.ARROW_PLACES.append(pa.field("texts", pa.binary()))
 
@@ -151,8 +153,13 @@ def _suffix_runs(table: pa.Table, length: int, anchor: int, ranges: int) -> pa.T
                                              size=np.full(len(late), length)), ranges)
 
 
+def _stretches(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The bytes of several stretches, one after the other."""
+    return data[np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)]
+
+
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                          anchor: int = 20, sketch_bits: int = 27, bucket_blocks: int = 1 << 18) -> DataFrame:
+                          anchor: int = 20, sketch_bits: int = 27, bucket_blocks: int = 1 << 19) -> DataFrame:
     """Every row with its remaining bytes.
 
     Returns ``rest`` (a struct of all columns but the text), ``kept`` (binary, as
@@ -162,75 +169,91 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     itself. The sketch takes ``2 ** (sketch_bits - 2)`` bytes of each worker
     whatever the input.
     """
+    def blocks_of(part: scan.Slice):
+        return scan.find_blocks(scan.PrefixHash.of_bytes(part.data), part.offsets, length, anchor)
+
     def all_blocks(batch: pa.RecordBatch):
         for part in scan.slices(batch.column(0), _SLICE):
-            yield scan.find_blocks(scan.PrefixHash.of_bytes(part.data), part.offsets, length, anchor)[3:5]
+            yield blocks_of(part)[3:5]
 
     bitmaps, total = sketch.varied_cells(docs.select(text_col), all_blocks, sketch_bits)
     buckets = max(16, -(-total // bucket_blocks))
 
-    def candidates(batches):
-        return first_seen.batches_of(candidate_rows(batches), _SCHEMA)
+    def places_of(part: scan.Slice, start, size, mark, check, order, key) -> first_seen.Places:
+        row = np.searchsorted(part.offsets, start, "right") - 1
+        used, local = np.unique(row, return_inverse=True)
+        return first_seen.Places(mark, check.astype(np.uint32), local, start - part.offsets[row], size,
+                                 order[part.row + used], key[part.row + used])
 
-    def candidate_rows(batches):
-        held, texts, size = [], [], 0
+    def whole_blocks(batches):
+        """Blocks whose anchor occurs again; their size is the number of windows, so that neighbours don't overlap."""
+        held, size = [], 0
         for batch in batches:
-            order = batch.column(0).fill_null(_LAST).to_numpy()
-            key = batch.column(1).to_numpy()
+            order, key = batch.column(0).fill_null(_LAST).to_numpy(), batch.column(1).to_numpy()
             for part in scan.slices(batch.column(2), _SLICE):
-                start, end, at, names, marks = scan.find_blocks(scan.PrefixHash.of_bytes(part.data), part.offsets, length, anchor)
-                again, varied, _ = sketch.repeats_of(bitmaps.value, names)
-                chosen = np.flatnonzero(again)
-                if not len(chosen):
-                    continue
-                start, end, at, names, marks = (x[chosen] for x in (start, end, at, names, marks))
-                row = np.searchsorted(part.offsets, start, "right") - 1
-                used, local = np.unique(row, return_inverse=True)
+                start, end, _, names, marks = blocks_of(part)
+                chosen = np.flatnonzero(sketch.repeats_of(bitmaps.value, names)[0])
+                start, end = start[chosen], end[chosen]
                 check = scan.PrefixHash.of_bytes(part.data, salt=1).of(start, end)
-                held.append(first_seen.Places(marks, check.astype(np.uint32), local, start - part.offsets[row],
-                                              end - start, order[part.row + used], key[part.row + used]))
-                texts.append((part.data, start, names, at - start, varied[chosen]))
+                held.append(places_of(part, start, end - start - length + 1, marks[chosen], check, order, key))
                 size += len(start)
             if size >= _FLUSH:
-                yield from flush(held, texts)
+                yield from first_seen.to_buckets(first_seen.merge(held), buckets, inside=False)
+                held, size = [], 0
+        if held:
+            yield from first_seen.to_buckets(first_seen.merge(held), buckets, inside=False)
+
+    def different_blocks(batches):
+        """Blocks that no earlier document has as a whole, and whose anchor stands in others too, with their bytes."""
+        held, texts, size = [], [], 0
+        for batch in batches:
+            order, key = batch["order"].fill_null(_LAST).to_numpy(), batch["row_key"].to_numpy()
+            runs = batch["runs"].to_pylist()
+            for part in scan.slices(batch["text"], _SLICE):
+                start, end, at, names, _ = blocks_of(part)
+                late = np.concatenate([first_seen.covered(runs[part.row + row], n) for row, n in enumerate(np.diff(part.offsets))])
+                chosen = np.flatnonzero(sketch.repeats_of(bitmaps.value, names)[1] & ~late[start])
+                start, end, at = start[chosen], end[chosen], at[chosen]
+                held.append(places_of(part, start, end - start, names[chosen], at - start, order, key))
+                texts.append(_stretches(part.data, start, end - start))
+                size += len(start)
+            if size >= _FLUSH_TEXTS:
+                yield from with_texts(held, texts)
                 held, texts, size = [], [], 0
         if held:
-            yield from flush(held, texts)
-
-    def flush(held, texts):
-        places = first_seen.merge(held)
-        yield from first_seen.to_buckets(places, buckets, inside=False)
-        shift = np.cumsum([0, *(len(t[0]) for t in texts)])
-        data = np.concatenate([t[0] for t in texts])
-        start = np.concatenate([t[1] + s for t, s in zip(texts, shift, strict=False)])
-        names, ahead, varied = (np.concatenate([t[i] for t in texts]) for i in (2, 3, 4))
-        different = np.flatnonzero(varied & ~first_seen.seen_earlier(places, inside=False))
-        chosen = places._replace(mark=names, check=ahead.astype(np.uint32)).take(different)
-        for bucket, index in first_seen.split(chosen, (chosen.mark % np.uint64(buckets)).astype(np.int32), buckets):
-            size = chosen.size[index].astype(np.int64)
-            source = np.arange(size.sum()) + np.repeat(start[different[index]] - np.cumsum(size) + size, size)
-            yield first_seen.pack(buckets + bucket, chosen.take(index)) | {"texts": data[source].tobytes()}
-
-    def resolve(table: pa.Table) -> pa.Table:
-        if table["bucket"][0].as_py() < buckets:
-            return first_seen.report_later(table, buckets, inside=False)
-        return _suffix_runs(table, length, anchor, buckets)
+            yield from with_texts(held, texts)
+
+    def with_texts(held, texts):
+        places, data = first_seen.merge(held), np.concatenate(texts)
+        start = np.cumsum(places.size) - places.size
+        for bucket, index in first_seen.split(places, (places.mark % np.uint64(buckets)).astype(np.int32), buckets):
+            yield first_seen.pack(bucket, places.take(index)) | {"texts": _stretches(data, start[index], places.size[index]).tobytes()}
 
     keyed = docs.select(tables.others(docs, text_col).alias("rest"), F.col(text_col).alias("text"),
                         F.col(id_col).cast("long").alias("order"), tables.row_key(id_col, text_col).alias("row_key"))
-    places = keyed.select("order", "row_key", "text").mapInArrow(candidates, first_seen.PLACE_SCHEMA + ", texts binary")
-    found = first_seen.find_runs(places, resolve)
-    joined = keyed.join(found, "row_key", "left").select("rest", "text", "runs")
+    copied = first_seen.find_runs(
+        keyed.select("order", "row_key", "text").mapInArrow(
+            lambda batches: first_seen.batches_of(whole_blocks(batches), first_seen.ARROW_PLACES), first_seen.PLACE_SCHEMA),
+        lambda table: first_seen.report_later(table, buckets, inside=False))
+    # both uses of this join read all its columns, so Spark shuffles the texts once
+    known = keyed.join(copied, "row_key", "left")
+    sorted_runs = first_seen.find_runs(
+        known.mapInArrow(lambda batches: first_seen.batches_of(different_blocks(batches), _SCHEMA),
+                         first_seen.PLACE_SCHEMA + ", texts binary"),
+        lambda table: _suffix_runs(table, length, anchor, buckets))
+    joined = known.join(sorted_runs.withColumnRenamed("runs", "sorted_runs"), "row_key", "left")
 
     def cut(batches):
         for batch in batches:
-            runs = batch.column(2).to_pylist()
-            for part in scan.slices(batch.column(1)):
+            copied_runs, other_runs = batch["runs"].to_pylist(), batch["sorted_runs"].to_pylist()
+            for part in scan.slices(batch["text"]):
                 sizes = np.diff(part.offsets)
                 gone = np.zeros(len(part.data), bool)
-                for row in range(len(sizes)):
-                    if runs[part.row + row]:
-                        gone[part.offsets[row]:part.offsets[row + 1]] = first_seen.covered(runs[part.row + row], sizes[row])
+                for row, size in enumerate(sizes):
+                    copied, other = copied_runs[part.row + row], other_runs[part.row + row]
+                    if copied or other:
+                        gone[part.offsets[row]:part.offsets[row + 1]] = (
+                            first_seen.covered(copied, size, length - 1) | first_seen.covered(other, size))
                 begins = gone.copy()
                 begins[1:] &= ~gone[:-1]
                 firsts = part.offsets[:-1][sizes > 0]
@@ -238,7 +261,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 removed, spans = (np.diff(np.concatenate([[0], np.cumsum(x)])[part.offsets]) for x in (gone, begins))
                 kept = np.concatenate([[0], np.cumsum(sizes - removed)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.row, len(sizes)), scan.strings(part.data[~gone], kept, pa.binary()),
+                    [batch["rest"].slice(part.row, len(sizes)), scan.strings(part.data[~gone], kept, pa.binary()),
                      *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
                     names=["rest", "kept", "n_bytes", "n_removed", "n_spans"])
 
