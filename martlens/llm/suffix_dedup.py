@@ -159,7 +159,7 @@ def _stretches(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndar
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                          anchor: int = 20, sketch_bits: int = 27, bucket_blocks: int = 1 << 19) -> DataFrame:
+                          anchor: int = 20, sketch_bits: int = 27, bucket_blocks: int = 1 << 21) -> DataFrame:
     """Every row with its remaining bytes.
 
     Returns ``rest`` (a struct of all columns but the text), ``kept`` (binary, as
@@ -178,6 +178,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     bitmaps, total = sketch.varied_cells(docs.select(text_col), all_blocks, sketch_bits)
     buckets = max(16, -(-total // bucket_blocks))
+    text_buckets = 4 * buckets  # blocks with their bytes weigh more
 
     def places_of(part: scan.Slice, start, size, mark, check, order, key) -> first_seen.Places:
         row = np.searchsorted(part.offsets, start, "right") - 1
@@ -226,7 +227,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def with_texts(held, texts):
         places, data = first_seen.merge(held), np.concatenate(texts)
         start = np.cumsum(places.size) - places.size
-        for bucket, index in first_seen.split(places, (places.mark % np.uint64(buckets)).astype(np.int32), buckets):
+        for bucket, index in first_seen.split(places, (places.mark % np.uint64(text_buckets)).astype(np.int32), text_buckets):
             yield first_seen.pack(bucket, places.take(index)) | {"texts": _stretches(data, start[index], places.size[index]).tobytes()}
 
     keyed = docs.select(tables.others(docs, text_col).alias("rest"), F.col(text_col).alias("text"),
