@@ -179,7 +179,8 @@ MEDIAN_FILLED = ("avg_review_score", "avg_delivery_days", "avg_delivery_delta",
                  "late_deliveries", "freight_to_revenue_ratio")
 CONSTANT_FILLS = {"review_count": 0, "is_reviewer": 0, "high_installment_flag": 0,
                   "avg_installments": 1.0, "max_installments": 1, "category_diversity": 1,
-                  "favourite_category": "unknown", "monetary": 0.0, "avg_order_value": 0.0}
+                  "favourite_category": "unknown", "monetary": 0.0, "avg_order_value": 0.0,
+                  "log_monetary": 0.0, "log_avg_order_value": 0.0}
 MODE_FILLED = ("preferred_payment",)
 
 FEATURE_COLUMNS = [
@@ -193,8 +194,8 @@ FEATURE_COLUMNS = [
 
 
 def _spend_floor(c: str):
-    """Spend for the log features: unpriced spend counts as 0, refunds floor at 0."""
-    return F.greatest(F.coalesce(F.col(c), F.lit(0.0)), F.lit(0.0))
+    """Spend for the log features: refunds floor at 0, unpriced spend stays null until it is filled."""
+    return F.when(F.col(c).isNotNull(), F.greatest(F.col(c), F.lit(0.0)))
 
 
 def folded_features(shop: Shop, key: str = "customer_id") -> DataFrame:

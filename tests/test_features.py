@@ -49,3 +49,9 @@ def test_null_gate_raises(spark):
     with pytest.raises(ValueError):
         features.assert_no_nulls(frame)
     assert [r["column_name"] for r in features.null_report(frame).collect()] == ["x"]
+
+
+def test_null_report_names_log_columns_of_unpriced_spend(spark, root):
+    nulls = {r["column_name"]: r["nulls"] for r in features.feature_null_report_job(spark, os.path.join(root, "odd")).collect()}
+    assert nulls["log_monetary"] == nulls["monetary"] > 0
+    assert nulls["log_avg_order_value"] == nulls["avg_order_value"]
