@@ -17,7 +17,11 @@ unit that travels:
 * the suffixes of the different blocks that remain are sorted in groups, by a merge
   sort that compares two suffixes through hashes of their prefixes and binary
   search for the common extension. Neighbours in that order that agree in
-  ``length`` bytes are equal windows, which is verified byte by byte.
+  ``length`` bytes are equal windows, which is verified byte by byte;
+* an anchor that very many different blocks share, as around a line that stands
+  in every other document, would make a group as large as the corpus. The windows
+  of such blocks travel alone, by their whole content, and each task first sorts
+  its own, so that only the earliest of equal ones are sent.
 """
 
 from __future__ import annotations
@@ -108,6 +112,23 @@ def _repeats(keys: np.ndarray, there: np.ndarray) -> np.ndarray:
     return out
 
 
+def _later_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
+    """Indexes of the suffixes whose first ``length`` bytes one of their group with a smaller order value has too."""
+    several = np.flatnonzero(_repeats(group, np.ones(len(group), bool)))
+    by, equal = sort_suffixes(data, at[several], group[several], length)
+    by, starts = several[by], np.flatnonzero(~equal)
+    earliest = np.minimum.reduceat(order[by], starts) if len(by) else order[by]
+    return by[order[by] > np.repeat(earliest, np.diff(np.append(starts, len(by))))]
+
+
+def _window_runs(table: pa.Table, length: int, ranges: int) -> pa.Table:
+    """Report single windows that an earlier document has, and those that their task knew to be later."""
+    windows, known = first_seen.read_places(table)
+    data = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table["texts"]])
+    late = _later_suffixes(data, np.arange(len(windows.mark)) * length, windows.mark, windows.order[windows.row], length)
+    return first_seen.to_runs(first_seen.merge([windows.take(late), known]), ranges)
+
+
 def _suffix_runs(table: pa.Table, length: int, anchor: int, ranges: int) -> pa.Table:
     """Sort the suffixes of different blocks with equal anchors; report windows that an earlier document has.
 
@@ -141,13 +162,7 @@ def _suffix_runs(table: pa.Table, length: int, anchor: int, ranges: int) -> pa.T
     owner, step = owner[chosen], step[chosen]
     core = np.where(on_left[chosen], left[owner], right[owner])
     group = scan.mix(core + distance[chosen].astype(np.uint64))
-    several = np.flatnonzero(_repeats(group, np.ones(len(group), bool)))
-    owner, step, group = owner[several], step[several], group[several]
-    by, equal = sort_suffixes(data, base[owner] + step, group, length)
-    starts = np.flatnonzero(~equal)
-    order = blocks.order[blocks.row[owner[by]]]
-    earliest = np.minimum.reduceat(order, starts) if len(order) else order
-    late = by[order > np.repeat(earliest, np.diff(np.append(starts, len(by))))]
+    late = _later_suffixes(data, base[owner] + step, group, blocks.order[blocks.row[owner]], length)
     found = blocks.take(owner[late])
     return first_seen.to_runs(found._replace(offset=found.offset.astype(np.int64) + step[late],
                                              size=np.full(len(late), length)), ranges)
@@ -206,29 +221,53 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def different_blocks(batches):
         """Blocks that no earlier document has as a whole, and whose anchor stands in others too, with their bytes."""
-        held, texts, size = [], [], 0
+        held, texts, frequent, size = [], [], [], 0
         for batch in batches:
             order, key = batch["order"].fill_null(_LAST).to_numpy(), batch["row_key"].to_numpy()
             runs = batch["runs"].to_pylist()
             for part in scan.slices(batch["text"], _SLICE):
                 start, end, at, names, _ = blocks_of(part)
                 late = np.concatenate([first_seen.covered(runs[part.row + row], n) for row, n in enumerate(np.diff(part.offsets))])
-                chosen = np.flatnonzero(sketch.repeats_of(bitmaps.value, names)[1] & ~late[start])
-                start, end, at = start[chosen], end[chosen], at[chosen]
+                _, varied, hot = sketch.repeats_of(bitmaps.value, names)
+                chosen = np.flatnonzero(varied & ~late[start])
+                start, end, at, hot = start[chosen], end[chosen], at[chosen], hot[chosen]
                 held.append(places_of(part, start, end - start, names[chosen], at - start, order, key))
                 texts.append(_stretches(part.data, start, end - start))
-                size += len(start)
+                frequent.append(hot)
+                size += len(start) + int((end - start - length + 1)[hot].sum()) // 8
             if size >= _FLUSH_TEXTS:
-                yield from with_texts(held, texts)
-                held, texts, size = [], [], 0
+                yield from with_texts(held, texts, frequent)
+                held, texts, frequent, size = [], [], [], 0
         if held:
-            yield from with_texts(held, texts)
+            yield from with_texts(held, texts, frequent)
 
-    def with_texts(held, texts):
-        places, data = first_seen.merge(held), np.concatenate(texts)
+    def with_texts(held, texts, frequent):
+        """Blocks by their anchor, and below zero the single windows of those with a frequent one."""
+        places, data, hot = first_seen.merge(held), np.concatenate(texts), np.concatenate(frequent)
         start = np.cumsum(places.size) - places.size
+        for bucket, row in packed(places.take(np.flatnonzero(~hot)), start[~hot], data):
+            yield row | {"bucket": bucket}
+        if not hot.any():
+            return
+        count = np.where(hot, places.size - length + 1, 0)
+        block = np.repeat(np.arange(len(count)), count)
+        step = np.arange(len(block)) - np.repeat(np.cumsum(count) - count, count)
+        at = start[block] + step
+        windows = places.take(block)._replace(mark=scan.PrefixHash.of_bytes(data).of(at, at + length), offset=places.offset[block] + step,
+                                              size=np.full(len(at), length))
+        late = np.zeros(len(at), bool)
+        late[_later_suffixes(data, at, windows.mark, windows.order[windows.row], length)] = True
+        if late.any():
+            yield first_seen.pack(-1 - int(windows.mark[0] % np.uint64(text_buckets)), windows.take(np.flatnonzero(late)), False) | {"texts": b""}
+        for bucket, row in packed(windows.take(np.flatnonzero(~late)), at[~late], data):
+            yield row | {"bucket": -1 - bucket}
+
+    def packed(places, start, data):
         for bucket, index in first_seen.split(places, (places.mark % np.uint64(text_buckets)).astype(np.int32), text_buckets):
-            yield first_seen.pack(bucket, places.take(index)) | {"texts": _stretches(data, start[index], places.size[index]).tobytes()}
+            yield bucket, first_seen.pack(bucket, places.take(index)) | {"texts": _stretches(data, start[index], places.size[index]).tobytes()}
+
+    def sort_bucket(table):
+        return _window_runs(table, length, buckets) if table["bucket"][0].as_py() < 0 else _suffix_runs(table, length, anchor, buckets)
 
     keyed = docs.select(tables.others(docs, text_col).alias("rest"), F.col(text_col).alias("text"),
                         F.col(id_col).cast("long").alias("order"), tables.row_key(id_col, text_col).alias("row_key"))
@@ -241,7 +280,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sorted_runs = first_seen.find_runs(
         known.mapInArrow(lambda batches: first_seen.batches_of(different_blocks(batches), _SCHEMA),
                          first_seen.PLACE_SCHEMA + ", texts binary"),
-        lambda table: _suffix_runs(table, length, anchor, buckets))
+        sort_bucket)
     joined = known.join(sorted_runs.withColumnRenamed("runs", "sorted_runs"), "row_key", "left")
 
     def cut(batches):

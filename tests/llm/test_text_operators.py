@@ -68,6 +68,28 @@ def test_repeated_bytes_are_cut_from_later_documents(docs, nothing):
     assert suffix_dedup.remove_repeated_bytes(nothing).count() == 0
 
 
+def test_a_frequent_line_in_different_texts_fills_no_single_bucket(spark, monkeypatch):
+    """The line and the texts around it are made up for the test."""
+    random.seed(6)
+    line, other = "this invented line stands in every single one of the texts of this test", lambda: "".join(random.choices("abcdefgh ", k=40))
+    texts = [other() + line + other() for _ in range(6000)]
+    sent, find_runs = [], suffix_dedup.first_seen.find_runs
+
+    def watched(places, resolve):
+        sent.append(places)
+        return find_runs(places, resolve)
+
+    monkeypatch.setattr(suffix_dedup.first_seen, "find_runs", watched)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r["rest"]["doc_id"]: bytes(r["kept"]).decode() for r in suffix_dedup.remove_repeated_bytes(frame).collect()}
+    first: dict[str, int] = {}
+    for n, own in enumerate(texts):
+        gone = {j for k in range(len(own) - 49) if first.setdefault(own[k:k + 50], n) < n for j in range(k, k + 50)}
+        assert got[n] == "".join(c for k, c in enumerate(own) if k not in gone)
+    loads = [r[1] for r in sent[-1].selectExpr("bucket", "length(texts) size").groupBy("bucket").sum("size").collect()]
+    assert max(loads) < 0.1 * sum(loads)
+
+
 @pytest.mark.parametrize("cell", [1 << 13, 3])
 def test_near_copies_equal_all_pairs(docs, nothing, cell):
     """Also when every group has to be cut into cells of a few rows."""
