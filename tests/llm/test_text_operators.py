@@ -290,3 +290,16 @@ def test_url_rules_and_templates(spark):
         assert verdict in (None, got[url]["verdict"])
     assert got["http://shop.com/Sale/1"]["verdict"] == "block"      # merged with the branch that looks alike
     assert url_filter.judge_urls(frame.where("url = ''"), *rules).count() == 0
+
+
+@pytest.mark.parametrize("task_paths", [1 << 10, 4])
+def test_frequent_branches_of_a_crowded_place_are_judged_alone(spark, task_paths):
+    """Also when Spark joins the rare names; the pages are made up for the test."""
+    name = lambda n: "".join(chr(97 + int(d)) for d in str(n))
+    paths = {f"/de/{name(n)}": "block" for n in range(900)} | {f"/about/team?{n}": "allow" for n in range(60)} | {f"/once{name(n)}": "allow" for n in range(40)}
+    paths |= {f"/en/a/b/bad/{name(n)}": "block" for n in range(300)} | {f"/en/a/b/good/{name(n)}/x": "allow" for n in range(30)}
+    frame = spark.createDataFrame([(f"http://h.com{p}", v) for p, v in paths.items()], "url string, verdict string")
+    got = url_filter.judge_urls(frame, ["h.com/de/", "h.com/en/a/b/bad/"], [], task_paths=task_paths).collect()
+    assert len(got) == len(paths)
+    assert [r["rest"]["url"] for r in got if r["verdict"] != r["rest"]["verdict"]] == []
+    assert {r["template"] for r in got if r["path"] == "/about/team"} == {"/about/team"}
