@@ -34,10 +34,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, and every document without any."""
+    """One document of each group of near copies, and every document without any.
+
+    Of rows that share id and text, as in a file that was loaded twice, one stays too.
+    """
     configure(spark)
-    dropped = link_near_copies(docs).where("not kept").select("id", "text_hash").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"]), "left_anti")
+    linked = link_near_copies(docs).where("n_grams > 0").groupBy("id", "text_hash").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
+    marked = linked.where("not kept or copies > 1").checkpoint()
+    repeated = marked.where("kept")
+    same = lambda found: docs["doc_id"].eqNullSafe(found["id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+    alone = docs.join(marked, same(marked), "left_anti")
+    if repeated.isEmpty():
+        return alone
+    return alone.union(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

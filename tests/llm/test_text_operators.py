@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from martlens.llm import bpe, decontamination, groups, language_id, near_copies, near_vectors, sharding, substring_dedup, suffix_dedup, toxicity, url_filter
+from martlens.llm import bpe, decontamination, groups, language_id, near_copies, near_vectors, sharding, stages, substring_dedup, suffix_dedup, toxicity, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Extra columns whose names the operators use themselves.
@@ -117,6 +117,14 @@ def test_near_copies_equal_all_pairs(docs, nothing, cell):
     assert near_copies.link_near_copies(nothing).count() == 0
 
 
+def test_one_row_stays_of_copies_that_share_their_id_or_have_none(spark):
+    random.seed(8)
+    one, two, three = (" ".join(str(random.random()) for _ in range(30)) for _ in range(3))
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, two), (2, three), (3, three), (3, three), (4, "alone"), (5, None), (5, None), (None, "")]
+    got = stages.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(1, one), (None, two), (2, three), (4, "alone"), (5, None), (5, None), (None, "")]))
+
+
 def test_pruning_keeps_every_possible_match_count():
     least = near_copies.needed_matches(0.8)
     assert least == sorted(least)
