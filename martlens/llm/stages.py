@@ -50,12 +50,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages of 20 words that occur earlier; a document without any keeps its text."""
+    """Documents without the passages of 20 words that occur earlier; line breaks and indentation around them stay."""
     configure(spark)
-    given = max(docs.columns, key=len) + "_given"
-    cleaned = remove_repeated_passages(docs.withColumn(given, F.col("text")))
-    cleaned = cleaned.withColumn("text", F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col(f"rest.`{given}`")))
-    return _with_text(cleaned, docs, "n_removed > 0")
+    return _with_text(remove_repeated_passages(docs).withColumn("text", F.col("cut_text")), docs, "n_removed > 0")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +33,26 @@ def _word_hashes(part: scan.Slice) -> tuple[scan.Words, np.ndarray]:
     return words, scan.PrefixHash.of_bytes(part.data).of(words.start, words.end)
 
 
+def _without(part: scan.Slice, words: scan.Words, gone: np.ndarray) -> pa.Array:
+    """The texts of a slice without each stretch of words that are gone, and what stands between those; the rest is as given."""
+    hit, last = np.flatnonzero(gone), words.first[1:][words.rows()] - 1
+    joined = hit[hit < last[hit]]
+    joined = joined[gone[joined + 1]]
+    end = words.end.copy()
+    end[joined] = words.start[joined + 1]
+    out = scan.cover(words.start[hit], end[hit], len(part.data))
+    return scan.strings(part.data[~out], np.concatenate([[0], np.cumsum(~out)])[part.offsets])
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              window: int = 20, anchor: int = 5, sketch_bits: int = 27,
                              bucket_blocks: int = 1 << 18) -> DataFrame:
-    """Every row with its remaining words, joined by one space.
+    """Every row with its remaining words.
 
-    Returns ``rest`` (a struct of all columns but the text), ``text``,
-    ``n_words`` and ``n_removed``. A null text has no words and comes back
-    empty. Rows with a null id count as the latest. Rows that share id and text
+    Returns ``rest`` (a struct of all columns but the text), ``text`` (the
+    remaining words, joined by one space), ``cut_text`` (the text as given, with
+    only the removed stretches cut out), ``n_words`` and ``n_removed``. A null text
+    has no words; its ``text`` is empty and its ``cut_text`` null. Rows with a null id count as the latest. Rows that share id and text
     count as one text, so none of them is removed for the others; rows that
     share only the id are ordered by the place in the text. The sketch takes
     ``2 ** (sketch_bits - 2)`` bytes of each worker whatever the input.
@@ -119,8 +132,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.row, len(counts)), scan.join_words(part.data, words, ~gone),
+                     pc.if_else(pc.is_null(batch.column(1).slice(part.row, len(counts))), pa.scalar(None, pa.string()), _without(part, words, gone)),
                      pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                    names=["rest", "text", "n_words", "n_removed"])
+                    names=["rest", "text", "cut_text", "n_words", "n_removed"])
 
     kind = joined.schema["rest"].dataType.simpleString()
-    return joined.mapInArrow(cut, f"rest {kind}, text string, n_words long, n_removed long")
+    return joined.mapInArrow(cut, f"rest {kind}, text string, cut_text string, n_words long, n_removed long")

@@ -53,6 +53,15 @@ def test_repeated_passages_are_cut_where_they_occur_later(docs, nothing):
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_text_around_a_cut_passage_keeps_its_layout(spark):
+    passage = " ".join(f"w{n}" for n in range(12)) + "\n\t" + " ".join(f"w{n}" for n in range(12, 25))
+    texts = [passage, f"def f():\n\treturn  1\n\n{passage}\n\n    a  list\r\n", "no\n copy ", None, f"\n{passage}", f"{passage} é\n"]
+    frame = spark.createDataFrame([(n, t, "en", "s", len(t or "")) for n, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in stages.cut_repeated_passages(spark, frame, "").collect()}
+    want = [passage, "def f():\n\treturn  1\n\n\n\n    a  list\r\n", "no\n copy ", None, "\n", " é\n"]
+    assert got == {n: (t, len(t or "")) for n, t in enumerate(want)}
+
+
 def test_repeated_bytes_are_cut_from_later_documents(docs, nothing):
     texts = {n: (t or "").encode() for n, t, *_ in made_up_texts() if n is not None}
     first: dict[bytes, int] = {}
