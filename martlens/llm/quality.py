@@ -130,9 +130,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Fit the machine on labelled documents.
 
     At most ``fit_documents`` are used, half of them good, chosen by a hash of
-    their id. A document labelled twice is good if all labels say so. Each task
-    improves the machine on its own documents, and their mean goes into the next
-    round. ``known_cols`` names numbers about a document that count as features.
+     ``known_cols`` names numbers about a document that count as features.
     Without any good document, or any other, every text scores the share of good
     labels.
     """
@@ -149,11 +147,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             ends = np.append(features.first[1:], len(features.number))
             cells = lambda values, kind: pa.array([values[a:b].astype(kind).tobytes() for a, b in zip(features.first, ends, strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.row, len(ends)), cells(features.number, np.int32), cells(features.value, np.float32)],
-                                             names=["good", "numbers", "parts"])
+                                             names=["about", "numbers", "parts"])
 
+    shards = max(1, fit_documents // _SHARD_DOCUMENTS)
     sample = (docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"), *_numbers(known_cols))
-              .join(F.broadcast(chosen[0].union(chosen[1])), "id").repartition(max(1, fit_documents // _SHARD_DOCUMENTS), F.xxhash64("id"))
-              .select("good", "text", *(f"known{k}" for k in range(known))).mapInArrow(extract, "good int, numbers binary, parts binary").checkpoint())
+              .join(F.broadcast(chosen[0].union(chosen[1])), "id")
+              .select(F.struct(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "good").alias("about"), "text",
+                      *(f"known{k}" for k in range(known)))
+              .mapInArrow(extract, "about struct<shard: int, good: int>, numbers binary, parts binary").select("about.*", "numbers", "parts").checkpoint())
     size = {row["good"]: row["count"] for row in sample.groupBy("good").count().collect()}
     count = (_STATISTICS + known) * _BINS + _WORDS
     odds = lambda share: np.log((share + 1e-6) / (1 - share + 1e-6))
@@ -162,22 +163,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     model = QualityModel(0.0, np.zeros(count), np.random.default_rng(7).normal(0, 0.05, (count, RANK)))
 
     def fit(start: Broadcast):
-        def run(batches):
-            table = [batch for batch in batches if len(batch)]
-            if table:
-                table = pa.Table.from_batches(table)
-                numbers = [np.frombuffer(cell.as_buffer(), np.int32) for cell in table["numbers"]]
-                values = np.concatenate([np.frombuffer(cell.as_buffer(), np.float32) for cell in table["parts"]]).astype(float)
-                first = np.cumsum([0, *map(len, numbers[:-1])])
-                good = table["good"].to_numpy()
-                half = np.where(good == 1, 0.5 * sum(size.values()) / size[1], 0.5 * sum(size.values()) / size[0])
-                new = improve(start.value, Features(first, np.concatenate(numbers), values), good, half, _TURNS)
-                flat = np.concatenate([[new.bias], new.weights, new.factors.ravel()]).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array([len(good)]), pa.array([flat.tobytes()], pa.binary())], names=["rows", "model"])
+        def run(table: pa.Table) -> pa.Table:
+            numbers = [np.frombuffer(cell.as_buffer(), np.int32) for cell in table["numbers"]]
+            values = np.concatenate([np.frombuffer(cell.as_buffer(), np.float32) for cell in table["parts"]]).astype(float)
+            first = np.cumsum([0, *map(len, numbers[:-1])])
+            good = table["good"].to_numpy()
+            half = np.where(good == 1, 0.5 * sum(size.values()) / size[1], 0.5 * sum(size.values()) / size[0])
+            new = improve(start.value, Features(first, np.concatenate(numbers), values), good, half, _TURNS)
+            flat = np.concatenate([[new.bias], new.weights, new.factors.ravel()]).astype(np.float32)
+            return pa.table({"rows": [len(good)], "model": pa.array([flat.tobytes()], pa.binary())})
         return run
 
     for _ in range(_ROUNDS):
-        parts = sample.mapInArrow(fit(spark.sparkContext.broadcast(model)), "rows long, model binary").toArrow()
+        parts = sample.groupBy("shard").applyInArrow(fit(spark.sparkContext.broadcast(model)), "rows long, model binary").toArrow()
         mean = np.average([np.frombuffer(m.as_buffer(), np.float32) for m in parts["model"]], axis=0, weights=parts["rows"].to_numpy())
         model = QualityModel(float(mean[0]), mean[1:1 + count], mean[1 + count:].reshape(count, RANK))
     return spark.sparkContext.broadcast(model._replace(bias=model.bias + odds(base)))
