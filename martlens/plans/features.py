@@ -287,7 +287,7 @@ def build_feature_store(shop: Shop, key: str = "customer_id"):
 
 
 def feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer feature table of a source folder, built once per application."""
+    """The customer feature table of a source folder, built again when its files change."""
     return materialize(spark, source_dir, "customer_features",
                        lambda: build_feature_store(Shop(spark, source_dir)))
 

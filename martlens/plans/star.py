@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from martlens.functions.columns import day_diff, dow_sunday0, utc_date
 from martlens.sources.raw import RAW_TABLES, Shop, read_raw
-from martlens.session import configure, fresh_dir
+from martlens.sources.versioned import VersionedTable
+from martlens.session import configure, fresh_dir, tables_dir
 
 log = logging.getLogger(__name__)
 
@@ -25,15 +26,18 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 # --------------------------------------------------------------------------- staging
 
+def _row_count(name: str, table: DataFrame) -> DataFrame:
+    """Rows of a written table (Parquet keeps them in its footers, so no column is read)."""
+    return table.groupBy().agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+        F.lit(name).alias("table_name"), "rows")
+
+
 def stage_raw(spark: SparkSession, source_dir: str, staging_dir: str,
               tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
-    """Copy each present raw table, typed, to ``staging_dir/<name>.parquet``.
+    """Copy each present raw table, typed, to a versioned table ``staging_dir/<name>``.
 
-    The staging folder must be new (nothing existing is replaced), and it
-    reads like a raw folder.
-
-    Returns one row per staged table with its row count, counted from the
-    written files (Parquet keeps row counts in its footers, so no rescan).
+    A table that was staged before is replaced. Returns one row per staged table
+    with its row count.
     """
     configure(spark)
     counts = []
@@ -42,18 +46,21 @@ def stage_raw(spark: SparkSession, source_dir: str, staging_dir: str,
         if frame is None:
             log.info("skip absent input %s", name)
             continue
-        path = f"{staging_dir}/{name}.parquet"
-        frame.write.mode("errorifexists").parquet(path)
-        counts.append(spark.read.parquet(path).groupBy()
-                      .agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                      .select(F.lit(name).alias("table_name"), "rows"))
+        counts.append(_row_count(name, VersionedTable(spark, f"{staging_dir}/{name}").replace(frame)))
     if not counts:
         return spark.createDataFrame([], "table_name string, rows bigint")
     return _union_all(counts)
 
 
+def staged_shop(spark: SparkSession, staging_dir: str) -> Shop:
+    """The staged raw tables, as a folder of raw tables reads."""
+    tables = {name: VersionedTable(spark, f"{staging_dir}/{name}") for name in RAW_TABLES}
+    return Shop(spark, staging_dir, {name: table.read() if table.latest() else None
+                                     for name, table in tables.items()})
+
+
 def raw_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stage_raw(spark, source_dir, fresh_dir(spark, source_dir, "staged"))
+    return stage_raw(spark, source_dir, tables_dir(spark, source_dir, "staged"))
 
 
 def raw_profile(frames: dict[str, DataFrame]) -> DataFrame:
@@ -400,13 +407,14 @@ def orders_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_schema_build(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Raw folder -> staged tables -> star schema tables + quality report.
 
-    ``target_dir`` must not exist yet: tables are written new, never over
-    existing data (a rerun takes a new folder). Later stages read the staged
-    copies, which cuts lineage back to the raw files.
+    Every table under ``target_dir`` is a versioned table, and each write
+    replaces what an earlier run left, so a run after a stop gives the same
+    tables. Later stages read the staged copies, which cuts lineage back to the
+    raw files.
     """
     staged_dir = f"{target_dir}/staged"
     stage_raw(spark, source_dir, staged_dir)
-    staged = Shop(spark, staged_dir)
+    staged = staged_shop(spark, staged_dir)
     outputs = {
         "geolocation_clean": lambda: geolocation_dedup(staged.geolocation),
         "dim_customer": lambda: dim_customer(staged.customers),
@@ -417,22 +425,16 @@ def star_schema_build(spark: SparkSession, source_dir: str, target_dir: str) ->
                                            staged.payments),
         "bridge_order_items": lambda: bridge_order_items(staged.items, staged.orders),
     }
-    counts = []
-    for name, build in outputs.items():
-        path = f"{target_dir}/{name}"
-        build().write.mode("errorifexists").parquet(path)
-        counts.append(spark.read.parquet(path).groupBy()
-                      .agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                      .select(F.lit(name).alias("table_name"), "rows"))
-    report = quality_report(staged.orders, staged.items, staged.customers, staged.products)
-    report.write.mode("errorifexists").parquet(f"{target_dir}/quality_report")
-    verdict = quality_verdict(spark.read.parquet(f"{target_dir}/quality_report"))
-    log.info("quality verdict: %s", "PASS" if verdict else "WARN")
+    counts = [_row_count(name, VersionedTable(spark, f"{target_dir}/{name}").replace(build()))
+              for name, build in outputs.items()]
+    report = VersionedTable(spark, f"{target_dir}/quality_report").replace(
+        quality_report(staged.orders, staged.items, staged.customers, staged.products))
+    log.info("quality verdict: %s", "PASS" if quality_verdict(report) else "WARN")
     return _union_all(counts)
 
 
 def star_schema_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_schema_build(spark, source_dir, fresh_dir(spark, source_dir, "star"))
+    return star_schema_build(spark, source_dir, tables_dir(spark, source_dir, "star"))
 
 
 # --------------------------------------------------------------------------- small jobs

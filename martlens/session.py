@@ -130,26 +130,48 @@ def fresh_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     return work_dir(spark, source_dir, *parts, uuid.uuid4().hex)
 
 
-_BUILT: dict[tuple[str, str, str], object] = {}
+def tables_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """Folder for tables that outlive the application and are replaced version by version."""
+    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
+    return "/".join([checkpoint_root(spark), "martlens", "tables", digest, *parts])
+
+
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the names, sizes and times of a folder's files: changes when the source does."""
+    gateway = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = gateway.Path(source_dir)
+    system = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(root):
+        return "absent"
+    files, found = system.listFiles(root, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
+_BUILT: dict[tuple[str, str, str], tuple[str, object]] = {}
 
 
 def materialize(spark: SparkSession, source_dir: str, name: str, build):
-    """Write ``build()`` to the work folder once per application and read it back.
+    """Write ``build()`` to the work folder and read it back; reuse it while the source stays as it is.
 
-    Later stages of the same application reuse the written table instead of
-    rebuilding (and overwriting) it while readers of the earlier copy exist.
-    ``build`` returns a DataFrame; an optional check runs on the written copy
-    when ``build`` returns ``(frame, check)``.
+    Later stages of the same application share the written table. When files of
+    ``source_dir`` have changed since, the table is built again into a folder of
+    its own, so readers of the earlier copy keep it. ``build`` returns a
+    DataFrame; an optional check runs on the written copy when ``build`` returns
+    ``(frame, check)``.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), name)
-    if key in _BUILT:
-        return _BUILT[key]
+    state = source_state(spark, source_dir)
+    if key in _BUILT and _BUILT[key][0] == state:
+        return _BUILT[key][1]
     result = build()
     frame, check = result if isinstance(result, tuple) else (result, None)
-    path = work_dir(spark, source_dir, name)
-    frame.write.mode("overwrite").parquet(path)
+    path = fresh_dir(spark, source_dir, name)
+    frame.write.parquet(path)
     written = spark.read.parquet(path)
     if check is not None:
         check(written)
-    _BUILT[key] = written
+    _BUILT[key] = (state, written)
     return written

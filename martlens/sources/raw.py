@@ -57,6 +57,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+#: Tables whose fields may hold line breaks; a CSV file of theirs is read by one task.
+FREE_TEXT = ("reviews",)
+
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
     """Read one raw table with its declared schema; ``None`` when absent."""
@@ -69,7 +72,7 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame | Non
             raise
     try:
         return (spark.read.schema(schema).option("header", True)
-                .option("multiLine", True).option("escape", '"')
+                .option("multiLine", name in FREE_TEXT).option("escape", '"')
                 .option("mode", "PERMISSIVE").csv(f"{base}/{name}.csv"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
@@ -82,12 +85,14 @@ class Shop:
 
     Tables are read lazily and once per instance; nothing is scanned until an
     action runs, so Catalyst prunes columns and pushes filters into each scan.
+    ``frames`` gives tables that are already at hand, such as staged copies.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str,
+                 frames: dict[str, DataFrame | None] | None = None):
         self.spark = configure(spark)
         self.source_dir = source_dir
-        self._frames: dict[str, DataFrame | None] = {}
+        self._frames = dict(frames or {})
 
     def raw(self, name: str) -> DataFrame | None:
         if name not in self._frames:
