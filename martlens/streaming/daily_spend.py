@@ -17,6 +17,10 @@ Why a log of partial sums and not a running state:
 * Readers fold the log with one ``groupBy`` (a map-side partial sum, then
   one shuffle on the key), so the read cost grows with the rows written, not
   with the number of batches times the table size.
+* ``compact_daily_spend`` folds finished batches into one snapshot. The snapshot
+  is a versioned table whose newest version says up to which batch it reaches,
+  so a reader takes either the old snapshot and the batches after it, or the new
+  one and the batches after that. Folded batches are not scanned again.
 """
 
 from __future__ import annotations
@@ -28,9 +32,11 @@ from pyspark.sql.streaming import StreamingQuery
 from martlens.functions.columns import utc_date
 from martlens.session import checkpoint_root
 from martlens.sources.raw import RAW_SCHEMAS
+from martlens.sources.versioned import VersionedTable
 
 PERSON = "customer_unique_id"
 KEY = (PERSON, "order_date")
+LOG_SCHEMA = f"{PERSON} string, order_date date, order_value double, batch_id bigint"
 
 
 def order_line_totals(items: DataFrame) -> DataFrame:
@@ -89,8 +95,44 @@ def start_daily_spend_stream(spark: SparkSession, landing_dir: str, items: DataF
     return writer.start()
 
 
-def read_daily_spend(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current spend per (person, purchase day): the log folded by key."""
-    log = spark.read.parquet(table_dir)
-    return log.groupBy(*KEY).agg(F.sum("order_value").alias("order_value"))
+def _open_log(spark: SparkSession, table_dir: str, snapshot_dir: str | None) -> tuple[DataFrame | None, DataFrame, int]:
+    """The snapshot, the batches after it, and the last batch that the snapshot holds (-1: none)."""
+    batches = spark.read.schema(LOG_SCHEMA).parquet(table_dir)
+    snapshot = VersionedTable(spark, snapshot_dir) if snapshot_dir else None
+    line = snapshot.latest() if snapshot else None
+    if line is None:
+        return None, batches, -1
+    through = int(line["note"])
+    return snapshot.read(), batches.where(F.col("batch_id") > through), through
 
+
+def _fold(snapshot: DataFrame | None, batches: DataFrame) -> DataFrame:
+    rows = batches.select(*KEY, "order_value")
+    return (rows if snapshot is None else rows.unionByName(snapshot)).groupBy(*KEY).agg(
+        F.sum("order_value").alias("order_value"))
+
+
+def read_daily_spend(spark: SparkSession, table_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Current spend per (person, purchase day): the snapshot, if any, and the later batches folded by key."""
+    snapshot, batches, _ = _open_log(spark, table_dir, snapshot_dir)
+    return _fold(snapshot, batches)
+
+
+def compact_daily_spend(spark: SparkSession, table_dir: str, snapshot_dir: str, through: int | None = None) -> int:
+    """Fold the batches up to ``through`` into the snapshot; returns the last batch it then holds.
+
+    A batch must be committed before it is folded. The stream writes a batch only
+    after it has committed the one before, so by default all but the newest are
+    taken; pass the last batch id of a stream that has stopped to take them all.
+    Each batch is folded once, however often this runs. A run that stops half way
+    leaves the old snapshot in place.
+    """
+    snapshot, batches, held = _open_log(spark, table_dir, snapshot_dir)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return held
+    last = newest - 1 if through is None else min(through, newest)
+    if last <= held:
+        return held
+    VersionedTable(spark, snapshot_dir).replace(_fold(snapshot, batches.where(F.col("batch_id") <= last)), note=str(last))
+    return last

@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from martlens.plans.lifetime import daily_transactions
 from martlens.sources.raw import RAW_SCHEMAS
-from martlens.streaming.daily_spend import read_daily_spend, start_daily_spend_stream
+from martlens.sources.versioned import VersionedTable
+from martlens.streaming.daily_spend import (compact_daily_spend, read_daily_spend,
+                                            start_daily_spend_stream)
 
 
 def _ts(day: int, hour: int = 12) -> dt.datetime:
@@ -81,3 +85,42 @@ def test_stream_equals_batch_across_restart_and_replay(spark, tmp_path):
             os.remove(os.path.join(commits, name))
     start_daily_spend_stream(spark, landing, items, customers, table, progress).awaitTermination()
     assert _rows(read_daily_spend(spark, table)) == expected
+
+
+def test_compaction_at_any_point_changes_no_row(spark, tmp_path, monkeypatch):
+    items = spark.createDataFrame(ITEMS, RAW_SCHEMAS["order_items"])
+    customers = spark.createDataFrame(CUSTOMERS, RAW_SCHEMAS["shop_customers"])
+    landing, table, progress, snapshot = (str(tmp_path / n) for n in ("landing", "table", "progress", "snapshot"))
+
+    def run():
+        query = start_daily_spend_stream(spark, landing, items, customers, table, progress)
+        query.awaitTermination()
+        return query.lastProgress["batchId"]
+
+    for index in (0, 1):
+        _land(spark, landing, index)
+    last = run()
+    before = _rows(read_daily_spend(spark, table))
+    open_reader = read_daily_spend(spark, table, snapshot)
+
+    with monkeypatch.context() as stopped:       # a stop between writing the rows and swapping them in
+        stopped.setattr(VersionedTable, "_publish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            compact_daily_spend(spark, table, snapshot, last)
+    assert _rows(read_daily_spend(spark, table, snapshot)) == before
+
+    assert compact_daily_spend(spark, table, snapshot) == last - 1
+    assert compact_daily_spend(spark, table, snapshot, last) == last == compact_daily_spend(spark, table, snapshot, last)
+    assert _rows(open_reader) == _rows(read_daily_spend(spark, table, snapshot)) == before
+    for file in (tmp_path / "table").glob("batch_id=*/*.parquet"):
+        file.write_bytes(b"unreadable")          # deliberately broken: folded batches are not opened again
+    assert _rows(read_daily_spend(spark, table, snapshot)) == before
+
+    for index in (2, 3):                         # file 3 adds a late order to a day in the snapshot
+        _land(spark, landing, index)
+    last = run()
+    orders = spark.createDataFrame([r for f in ORDER_FILES for r in f], RAW_SCHEMAS["shop_orders"])
+    expected = _rows(daily_transactions(orders, customers, items))
+    assert _rows(read_daily_spend(spark, table, snapshot)) == expected
+    compact_daily_spend(spark, table, snapshot, last)
+    assert _rows(read_daily_spend(spark, table, snapshot)) == expected
