@@ -36,15 +36,17 @@ def cumulative_desc(frame: DataFrame, label: str = "label", score: str = "score"
                       F.col("total_neg").alias("n_neg"))
 
 
-def roc_auc(frame: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def roc_auc(frame: DataFrame, label: str = "label", score: str = "score",
+            group_cols: Sequence[str] = ()) -> DataFrame:
     """P(random positive scores above random negative), ties count one half."""
-    cum = cumulative_desc(frame, label, score)
+    cum = cumulative_desc(frame, label, score, group_cols)
     below = F.col("n_neg") - F.col("fp")
-    agg = cum.agg(F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("u"),
-                  F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"))
+    agg = cum.groupBy(*group_cols).agg(
+        F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("u"),
+        F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"))
     return agg.select(
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-               F.col("u") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+        *group_cols, F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
+                            F.col("u") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
         F.coalesce("n_pos", F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce("n_neg", F.lit(0)).cast("long").alias("n_neg"))
 

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -126,6 +127,22 @@ def round_margins(frame: DataFrame, trees: list[dict], weights: np.ndarray) -> D
         margins, "round int, label double, margin double")
 
 
+def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after its first ``rounds`` trees."""
+    if rounds >= model.getNumTrees:
+        return model
+    java, context = model._java_obj, SparkContext._active_spark_context
+    jvm, new_array = context._jvm, context._gateway.new_array
+    trees = new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = new_array(jvm.double, rounds)
+    all_trees, all_weights = java.trees(), java.treeWeights()
+    for i in range(rounds):
+        trees[i], weights[i] = all_trees[i], all_weights[i]
+    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        java.uid(), trees, weights, java.numFeatures(), java.numClasses())
+    return GBTClassificationModel(cut)
+
+
 def fit_with_patience(spark: SparkSession, train: DataFrame, val: DataFrame, params: dict,
                       scratch: str, patience: int = 100, max_rounds: int = 1000,
                       first_rounds: int = 150, seed: int = 42):
@@ -134,8 +151,8 @@ def fit_with_patience(spark: SparkSession, train: DataFrame, val: DataFrame, par
     A prefix of rounds is trained, every round's validation average precision
     is computed from the trees' margins, and the prefix grows (same seed, so
     the first trees repeat) until the best round is ``patience`` rounds behind
-    or ``max_rounds`` is reached. The model is then refitted with the best
-    number of rounds. Returns (model, per-round validation AP list, best round).
+    or ``max_rounds`` is reached. Returns (the model cut at its best round,
+    per-round validation AP list, best round).
     """
     rounds = min(first_rounds, max_rounds)
     while True:
@@ -152,8 +169,7 @@ def fit_with_patience(spark: SparkSession, train: DataFrame, val: DataFrame, par
         if best + patience <= done_rounds or done_rounds >= max_rounds or done_rounds < rounds:
             break
         rounds = min(max_rounds, best + patience + first_rounds // 2)
-    final = staged if best == done_rounds else fit_gbt(train, dict(params, maxIter=best), seed)
-    return final, curve, best
+    return first_trees(staged, best), curve, best
 
 
 def probability(model: GBTClassificationModel, frame: DataFrame) -> DataFrame:
@@ -437,38 +453,54 @@ def draw_params(rng: random.Random) -> dict:
     return out
 
 
-def hyperparameter_search(rm: RepeatModel, trials: int = 50, seed: int = 7,
-                          parallelism: int = 4) -> DataFrame:
-    """Seeded random search maximising validation average precision.
+SEARCH_SCHEMA = ("trial int, params string, val_average_precision double, val_roc_auc double, "
+                 "trees int, best boolean")
+
+
+def search_settings(train: DataFrame, val: DataFrame, trials: int = 50, seed: int = 7,
+                    parallelism: int = 4) -> DataFrame:
+    """Seeded random search maximising validation average precision; one row per trial.
 
     Trials are independent Spark jobs run from a small thread pool, as Spark
-    ML's tuning does with ``parallelism``.
+    ML's tuning does with ``parallelism``. Without a positive validation row no
+    trial scores, and the first is the best.
     """
     rng = random.Random(seed)
     space = [draw_params(rng) for _ in range(trials)]
-    frame = rm.frame().persist()
-    train_val = frame.where(F.col("split").isin("train", "val"))
-    val = frame.where(F.col("split") == "val")
+    both = with_validation(train, val).persist()
 
     def run(i_params):
         i, params = i_params
-        model = fit_gbt(train_val, params, seed=seed, validation=True)
+        model = fit_gbt(both, params, seed=seed, validation=True)
         scored = probability(model, val).select("label", F.col("return_probability")
                                                 .alias("score"))
-        ap = metrics.average_precision(scored).first()["ap"]
-        auc = metrics.roc_auc(scored).first()["auc"]
-        return (i + 1, json.dumps(params, sort_keys=True), ap, auc, model.getNumTrees)
+        ap = metrics.average_precision(scored).first()
+        return (i + 1, json.dumps(params, sort_keys=True), ap["ap"] if ap else None,
+                metrics.roc_auc(scored).first()["auc"], model.getNumTrees)
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             rows = list(pool.map(run, enumerate(space)))
     finally:
-        frame.unpersist()
+        both.unpersist()
     best = max(rows, key=lambda r: (r[2] if r[2] is not None else -1, -r[0]))[0]
-    return rm.spark.createDataFrame(
-        [(i, p, ap, auc, trees, i == best) for i, p, ap, auc, trees in rows],
-        "trial int, params string, val_average_precision double, val_roc_auc double, "
-        "trees int, best boolean")
+    return train.sparkSession.createDataFrame(
+        [(i, p, ap, auc, trees, i == best) for i, p, ap, auc, trees in rows], SEARCH_SCHEMA)
+
+
+def with_validation(train: DataFrame, val: DataFrame) -> DataFrame:
+    """Training rows and, marked, the validation rows that stop the boosting."""
+    columns = ["label", "weight", "features"]
+    return train.select(*columns, F.lit(False).alias("is_val")).union(
+        val.select(*columns, F.lit(True).alias("is_val")))
+
+
+def hyperparameter_search(rm: RepeatModel, trials: int = 50, seed: int = 7,
+                          parallelism: int = 4) -> DataFrame:
+    """The search over the weighted training rows."""
+    frame = rm.frame()
+    return search_settings(frame.where(F.col("split") == "train"), frame.where(F.col("split") == "val"),
+                           trials, seed, parallelism)
 
 
 # --------------------------------------------------------------------------- jobs
