@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlens.functions.columns import dow_sunday0, round_half_even, spend_tier, utc_date
+from martlens.functions.columns import dow_sunday0, round_half_even, utc_date
 from martlens.operators import metrics
 from martlens.operators.ranking import with_positions
-from martlens.plans.features import feature_store, snapshot_frame
+from martlens.plans.features import feature_store, snapshot_frame, spend_tiers
 from martlens.plans.star import orders_clean, products_clean
 from martlens.sources.raw import Shop
 
@@ -162,7 +162,7 @@ class ChurnData:
         store = feature_store(self.spark, self.source_dir)
         people = self.labels().join(self.latest_ids(), "customer_unique_id")
         rows = store.drop("first_order_date", "last_order_date").join(people, "customer_id")
-        rows = rows.withColumn("spend_tier", spend_tier("monetary"))
+        rows = rows.join(spend_tiers(self.shop).select("customer_id", "spend_tier"), "customer_id", "left")
         rows = ordinal_codes(rows, "spend_tier", "segment_code")
         fo = self.first_orders().select(
             "customer_id", F.col("order_value").alias("fo_order_value"),

@@ -3,13 +3,15 @@ WITH store AS ({{customer_feature_store}}),
 labels AS ({{repeat_labels}}),
 latest AS ({{person_latest_customer_id}}),
 fof AS ({{first_order_features}}),
+tiers AS ({{spend_tier}}),
 rows AS (
   SELECT s.customer_id, l.customer_unique_id, l.returned, l.churned, l.total_orders, l.first_order_date,
          l.days_since_first, s.log_recency, s.log_monetary, s.tenure_days,
-         CASE WHEN s.monetary < 80 THEN 'low' WHEN s.monetary < 130 THEN 'mid-low' WHEN s.monetary < 150 THEN 'mid' ELSE 'high' END AS spend_tier,
+         p.spend_tier,
          f.order_value AS fo_order_value, f.review_score AS fo_review_score, f.payment_type AS fo_payment_type
   FROM store s JOIN latest t ON s.customer_id = t.customer_id
   JOIN labels l ON l.customer_unique_id = t.customer_unique_id
+  LEFT JOIN tiers p ON p.customer_id = s.customer_id
   LEFT JOIN fof f ON f.customer_id = s.customer_id)
 SELECT customer_id, customer_unique_id, returned, churned, total_orders, first_order_date, days_since_first,
        log_recency, log_monetary, tenure_days, spend_tier,

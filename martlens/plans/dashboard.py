@@ -21,7 +21,8 @@ from martlens.plans.features import feature_store
 from martlens.plans.lifetime import LifetimeData
 from martlens.plans.model import RepeatModel, churn_scores
 from martlens.plans.segments import Segmentation, segments_table
-from martlens.session import fresh_dir, materialize
+from martlens.session import checkpoint_root, fresh_dir, materialize, tables_dir
+from martlens.sources.versioned import VersionedTable
 
 KEY = "customer_id"
 DEFAULT_RISKS = ("Low", "Medium", "High", "Critical")
@@ -331,6 +332,36 @@ def write_headed_text(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.option("header", True).schema(frame.schema).csv(path)
 
 
+PANELS = {
+    "dashboard_kpis": kpis, "segment_panel": segment_panel, "segment_box_stats": box_stats,
+    "risk_tier_kpis": risk_tier_kpis, "probability_histogram": probability_histogram,
+    "risk_by_segment": risk_by_segment, "scatter_sample": scatter_sample,
+    "at_risk_customers": at_risk, "clv_kpis": clv_kpis,
+    "value_histogram": lambda rows: histogram(rows, "clv_12m", 60), "pareto_curve": pareto_curve,
+    "segment_rankings": segment_rankings, "payment_mix": payment_mix,
+    "top_categories": top_categories, "filtered_export": export_rows,
+}
+
+
+def refresh_panels(master: DataFrame, target_dir: str, **filters) -> DataFrame:
+    """Write the data of every panel for one choice of filters, each replacing its earlier version.
+
+    The chosen rows are fixed once, so all panels show the same customers. One
+    row per panel with its row count. A choice that matches nobody writes
+    nothing and gives one row of status ``empty``.
+    """
+    spark = master.sparkSession
+    checkpoint_root(spark)
+    rows = apply_filters(master, **filters).checkpoint()
+    customers = rows.count()
+    if not customers:
+        written = [("dashboard_filter", 0, 0, "empty")]
+    else:
+        written = [(name, VersionedTable(spark, f"{target_dir}/{name}").replace(build(rows)).count(), customers, "ok")
+                   for name, build in PANELS.items()]
+    return spark.createDataFrame(written, "panel string, rows bigint, customers bigint, status string")
+
+
 def clv_by_group(master: DataFrame) -> DataFrame:
     parts = []
     for g in ("segment", "churn_risk_tier"):
@@ -455,6 +486,10 @@ def filtered_export_job(spark, source_dir):
     return write_headed_text(out, fresh_dir(spark, source_dir, "exports", "filtered_customers"))
 
 
+def dashboard_refresh_job(spark, source_dir):
+    return refresh_panels(Dashboard(spark, source_dir).master(), tables_dir(spark, source_dir, "dashboard"))
+
+
 def value_distribution_job(spark, source_dir):
     return value_counts(Segmentation(spark, source_dir).segments(), "segment")
 

@@ -339,11 +339,15 @@ def spend_tier_table(rfm: DataFrame, cuts=(80.0, 130.0, 150.0), key: str = "cust
     return rfm.select(key, "monetary", spend_tier("monetary", cuts).alias("spend_tier"))
 
 
-def spend_tier_job(spark, source_dir):
-    shop = Shop(spark, source_dir)
+def spend_tiers(shop: Shop) -> DataFrame:
+    """Each customer's tier from their spend as it is, before missing spend is filled for the models."""
     return spend_tier_table(customer_rfm(shop.orders, shop.items))
 
 
+def spend_tier_job(spark, source_dir):
+    return spend_tiers(Shop(spark, source_dir))
+
+
 # --------------------------------------------------------------------------- profiles
 
 _NOT_NUMERIC = {"customer_id", "first_order_date", "last_order_date", "favourite_category",

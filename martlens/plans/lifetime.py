@@ -257,6 +257,38 @@ def top_share(clv: DataFrame, fraction: float = 0.2, value: str = "clv_12m") ->
                              / F.col("total")).alias("share_pct"))
 
 
+def cohort_retention(tx: DataFrame) -> DataFrame:
+    """Per month of first purchase and each month since: persons who bought and what they spent.
+
+    Months without purchases up to the latest one are listed too.
+    """
+    monthly = tx.groupBy(PERSON, F.trunc("order_date", "month").alias("month")).agg(F.sum("order_value").alias("value"))
+    first = Window.partitionBy(PERSON)
+    rows = monthly.withColumn("cohort_month", F.min("month").over(first))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = rows.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("persons"), F.sum("value").alias("revenue"))
+    sizes = active.where("months_since = 0").select("cohort_month", F.col("persons").alias("cohort_size"))
+    last = monthly.agg(F.max("month").alias("last"))
+    grid = sizes.crossJoin(F.broadcast(last)).select(
+        "cohort_month", "cohort_size", F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort_month").cast("int"))).alias("months_since"))
+    people = F.coalesce("persons", F.lit(0))
+    return grid.join(active, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_size", people.alias("active_persons"),
+        (100.0 * people / F.col("cohort_size")).alias("retention_pct"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
+def top_persons(clv: DataFrame, top: int = 10) -> DataFrame:
+    """The persons with the most expected purchases, and the repeat buyers with the highest value."""
+    columns = [PERSON, "frequency", "monetary_value", "prob_alive", "predicted_purchases_12m", "clv_12m"]
+    repeat = clv.where("frequency > 0 and monetary_value > 0")
+    lists = []
+    for name, rows, value in (("purchases", clv, "predicted_purchases_12m"), ("value", repeat, "clv_12m")):
+        order = [F.desc_nulls_last(value), F.asc(PERSON)]
+        best = rows.select(*columns).orderBy(*order).limit(top)
+        lists.append(best.select(F.lit(name).alias("ranking"), F.row_number().over(Window.orderBy(*order)).alias("rank"), *columns))
+    return lists[0].union(lists[1])
+
+
 # --------------------------------------------------------------------------- pipeline
 
 class LifetimeData:
@@ -409,3 +441,11 @@ def clv_tier_summary_job(spark, source_dir):
 
 def top20_clv_share_job(spark, source_dir):
     return top_share(LifetimeData(spark, source_dir).clv())
+
+
+def cohort_retention_job(spark, source_dir):
+    return cohort_retention(LifetimeData(spark, source_dir).transactions())
+
+
+def top_persons_job(spark, source_dir):
+    return top_persons(LifetimeData(spark, source_dir).clv())

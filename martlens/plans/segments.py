@@ -19,23 +19,19 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlens.functions.columns import round_half_even, spend_tier
+from martlens.functions.columns import round_half_even
 from martlens.operators.dbscan import dbscan, dbscan_sweep
 from martlens.operators.ranking import exact_quantiles
 from martlens.operators.stats import adjusted_rand_index, kruskal_wallis
-from martlens.plans.features import feature_store
-from martlens.session import materialize, work_dir
+from martlens.plans.features import feature_store, spend_tiers
+from martlens.plans.preprocessing import (CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES,
+                                          fit_preprocessing)
+from martlens.session import materialize, tables_dir, work_dir
+from martlens.sources.raw import Shop
+from martlens.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-KEY = "customer_id"
-NUMERIC_FEATURES = ("log_recency", "log_frequency", "log_monetary", "log_avg_order_value",
-                    "category_diversity", "avg_review_score", "review_count", "is_reviewer",
-                    "avg_delivery_days", "avg_delivery_delta", "late_deliveries",
-                    "avg_installments", "max_installments", "high_installment_flag",
-                    "weekend_purchase_rate", "freight_to_revenue_ratio", "tenure_days")
-CATEGORICAL_FEATURES = ("preferred_payment", "favourite_category")
-
 # Segment names for six clusters, from lowest to highest mean order value.
 SIX_SEGMENT_NAMES = ("Budget Buyers", "Economy Shoppers", "Mainstream Buyers",
                      "Mid-Tier Shoppers", "Mainstream Plus", "Premium Buyers")
@@ -315,11 +311,17 @@ def kruskal_by_group(labelled: DataFrame, group: str = "cluster") -> DataFrame:
 
 
 def segments_table(seg: Segmentation) -> DataFrame:
-    """One row per customer: segment, spend tier, profile metrics and 2-D coordinates."""
+    """One row per customer: segment, spend tier, profile metrics and 2-D coordinates.
+
+    The scaling behind the segments is saved beside the clustering model.
+    """
     def build():
+        VersionedTable(seg.spark, tables_dir(seg.spark, seg.source_dir, "models", "preprocessing")).replace(
+            fit_preprocessing(seg.store()))
         emb = pca_embedding_2d(seg.matrix())
-        return (seg.store().join(seg.segments(), KEY, "left").join(emb, KEY, "left")
-                .select(KEY, "cluster", "segment", spend_tier("monetary").alias("spend_tier"),
+        tiers = spend_tiers(Shop(seg.spark, seg.source_dir)).select(KEY, "spend_tier")
+        return (seg.store().join(seg.segments(), KEY, "left").join(emb, KEY, "left").join(tiers, KEY, "left")
+                .select(KEY, "cluster", "segment", "spend_tier",
                         "recency_days", "frequency", "monetary", "avg_order_value",
                         "category_diversity", "avg_review_score", "tenure_days", "pca_x",
                         "pca_y"))
