@@ -25,7 +25,7 @@ from martlens.llm import scan, tables
 
 STEMS = (4, 5, 6)
 _SLICE = 1 << 20
-_FALSE_ALARMS = 0.01      # features expected to look toxic by chance alone
+_FALSE_SHARE = 0.05       # of the features taken for toxic, the share that may look so by chance alone
 _LEAST_DOCUMENTS = 3      # documents that a feature must occur in
 _TURNS = 40
 _SHARD_DOCUMENTS = 1000
@@ -56,6 +56,38 @@ def word_features(part: scan.Slice) -> tuple[scan.Words, np.ndarray]:
     return words, np.stack([hashes.of(words.start, words.end), *stems], axis=1)
 
 
+def _chance(found: np.ndarray, bad: np.ndarray, share: float) -> np.ndarray:
+    """At most how likely a feature of ``found`` documents stands in ``bad`` or more toxic ones by accident."""
+    rate = np.clip(bad / found, 1e-9, 1 - 1e-9)
+    return np.exp(-found * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))))
+
+
+def toxic_features(found: np.ndarray, bad: np.ndarray, share: float) -> np.ndarray:
+    """Which features stand in toxic documents more often than accident explains.
+
+    ``found`` and ``bad`` count each feature's documents and the toxic ones among
+    them, and ``share`` is that of toxic documents. The bar is the lowest one at
+    which few of the features above it are expected to be there by accident. A
+    feature of few documents can only clear it with all of them toxic, and is
+    expected above it no more often than that happens; so the words of a rarer
+    language needn't outdo the vocabulary of all languages.
+    """
+    least = max(0.8, share)
+    size, count = np.unique(found, return_counts=True)
+    start = np.floor(least * size).astype(np.int64) + 1
+    options = np.maximum(size - start + 1, 0)
+    which = np.repeat(np.arange(len(size)), options)
+    tried = start[which] + np.arange(len(which)) - np.repeat(np.cumsum(options) - options, options)
+    chance = _chance(size[which], tried, share)
+    rarer = np.append(chance[1:], 0.0)
+    rarer[tried == size[which]] = 0.0
+    by = np.argsort(chance)
+    expected = np.cumsum((count[which] * (chance - rarer))[by])
+    seen = np.where(bad / found > least, _chance(found, bad, share), 1.0)
+    fits = np.flatnonzero(expected <= _FALSE_SHARE * np.searchsorted(np.sort(seen), chance[by], "right"))
+    return seen <= chance[by][fits[-1]] if len(fits) else np.zeros(len(found), bool)
+
+
 def lookup(names: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Index of each hash among the sorted ``names``, or their number if absent."""
     flat = hashes.ravel()
@@ -237,9 +269,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     by = np.argsort(names.view(np.uint64))
     names, found, bad = names.view(np.uint64)[by], found[by], bad[by]
     share = size[1] / (size[0] + size[1])
-    rate = np.clip(bad / found, 1e-9, 1 - 1e-9)
-    surprise = found * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
-    seeds = (rate > max(0.8, share)) & (surprise > np.log(max(len(names), 2) / _FALSE_ALARMS))
+    seeds = toxic_features(found, bad, share)
     known = spark.sparkContext.broadcast((names, np.append(seeds, False)))
 
     def fit(batches):
@@ -261,7 +291,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     parts = sample.mapInArrow(fit, "fitted binary").toArrow()["fitted"].to_pylist()
     if not parts:
         return spark.sparkContext.broadcast(plain)
-    mean = np.mean([np.frombuffer(p) for p in parts], axis=0)      # each part's field was fitted on its own documents
+    fitted = np.stack([np.frombuffer(p) for p in parts])      # each part's field was fitted on its own documents
+    mean = fitted.mean(0)
+    mean[7:] = fitted[:, 7:].sum(0) / np.maximum((fitted[:, 7:] != 0).sum(0), 1)      # parts without a feature don't count
     used = np.abs(mean[7:]) > 1e-3
     model = ToxicityModel(names[used], mean[7:][used], float(mean[0]), mean[3:7].reshape(2, 2), mean[1:3], np.zeros(3))
     draft = spark.sparkContext.broadcast(model)
