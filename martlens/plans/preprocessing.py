@@ -34,9 +34,12 @@ def fit_preprocessing(known: DataFrame) -> DataFrame:
     long = to_long(known, NUMERIC_FEATURES, "name", "v")
     filled = long.join(exact_quantiles(long, "v", [0.5], ["name"], ["median"]), "name", "left")
     value = F.coalesce("v", "median", F.lit(0.0))
-    scale = filled.groupBy("name").agg(F.first("median").alias("median"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("sd"))
+    scale = filled.groupBy("name").agg(
+        F.first("median").alias("median"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("sd"), F.min(value).alias("least"), F.max(value).alias("most"))
+    varies = F.col("least") < F.col("most")
     parts = [scale.select(F.lit("scale").alias("kind"), "name", F.lit(None).cast("string").alias("value"), F.lit(None).cast("int").alias("number"),
-                          F.array(F.coalesce("median", F.lit(0.0)), "mean", F.when(F.col("sd") > 0, F.col("sd")).otherwise(1.0)).alias("numbers"))]
+                          F.array(F.coalesce("median", F.lit(0.0)), F.when(varies, F.col("mean")).otherwise(F.col("least")),
+                                  F.when(varies, F.col("sd")).otherwise(1.0)).alias("numbers"))]
     none = F.lit(None).cast("array<double>").alias("numbers")
     for name in CATEGORICAL_FEATURES:
         usual = known.agg(F.mode(name, True).alias("value"))
