@@ -62,6 +62,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as token ids."""
+    """Documents with token ids in place of their text; ``ids`` and ``n_tokens`` replace columns of those names."""
     configure(spark)
-    return encode_texts(docs, default_vocabulary()).select("rest.*", "ids", F.size("ids").alias("n_tokens"))
+    kept = [F.col(f"rest.`{c}`") for c in docs.columns if c.lower() not in ("text", "ids", "n_tokens")]
+    return encode_texts(docs, default_vocabulary()).select(*kept, "ids", F.size("ids").alias("n_tokens"))
