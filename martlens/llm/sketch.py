@@ -94,12 +94,13 @@ def _gather(frame: DataFrame, touch, merge, bits: int, planes: int) -> tuple[np.
 
 
 def varied_cells(frame: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]],
-                 bits: int) -> tuple[Broadcast, int]:
+                 bits: int, hot: int = _HOT) -> tuple[Broadcast, int]:
     """Sketch (hash, variant) pairs, where a variant is another hash of what stands around the first.
 
     Counts are kept for ``2 ** (bits + 8)`` cells, as a list of those touched, and
     folded into ``2 ** bits`` to be sent. Returns two broadcast bitmaps for
-    :func:`repeats_of`, and the number of pairs.
+    :func:`repeats_of`, and the number of pairs. Cells with different variants and
+    a count of ``hot`` or more are marked as frequent.
     """
     def touch(batches):
         seen, held = 0, []
@@ -153,7 +154,7 @@ def varied_cells(frame: DataFrame, pairs: Callable[[pa.RecordBatch], Iterator[tu
             body = total.to_bytes(8, "little")
         else:
             settle()
-            body = np.packbits(np.stack([again & (~varied | (counts >= _HOT)), varied]), axis=1, bitorder="little").tobytes()
+            body = np.packbits(np.stack([again & (~varied | (counts >= hot)), varied]), axis=1, bitorder="little").tobytes()
         yield pa.record_batch({"part": pa.array([part], pa.int32()), "cells": pa.array([body], pa.binary())})
 
     bitmaps, total = _gather(frame, touch, merge, bits, 2)
@@ -168,6 +169,6 @@ def may_repeat(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def repeats_of(bitmaps: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which hashes may occur twice, which of them with different variants, and which of those ``_HOT`` times."""
+    """Which hashes may occur twice, which of them with different variants, and which of those are frequent."""
     one, varied = (may_repeat(plane, hashes) for plane in bitmaps)
     return one | varied, varied, one & varied

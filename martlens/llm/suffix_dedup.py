@@ -26,8 +26,11 @@ unit that travels:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +40,31 @@ _SLICE = 1 << 20
 _FLUSH = 1 << 19
 _FLUSH_TEXTS = 1 << 17
 _LAST = np.iinfo(np.int64).max
+_DENSE = ("offsets", "sizes", "counts", "orders", "texts")
 _SCHEMA = first_seen.ARROW_PLACES.append(pa.field("texts", pa.binary()))
 
 
+def _squeeze(rows: Iterator[dict]) -> Iterator[dict]:
+    """Compress what travels, but for hashes and keys, which look random.
+
+    The more buckets there are, the fewer neighbours of a text share one. Spark's
+    own codec only finds repeats, so without this the bytes of each block grow
+    with the number of buckets.
+    """
+    codec = zstandard.ZstdCompressor()
+    for row in rows:
+        yield row | {name: codec.compress(row[name]) for name in _DENSE if name in row}
+
+
+def _expand(table: pa.Table) -> pa.Table:
+    """Undo :func:`_squeeze`."""
+    codec = zstandard.ZstdDecompressor()
+    for place, name in enumerate(table.column_names):
+        if name in _DENSE:
+            table = table.set_column(place, name, pa.array([codec.decompress(x.as_buffer()) for x in table[name]], pa.binary()))
+    return table
+
+
 def common_extension(hashes: scan.PrefixHash, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
     """How many of the next ``depth`` bytes after two places agree, by binary search over prefix hashes."""
     found = np.full(len(left), depth, np.int64)
@@ -174,7 +199,8 @@ def _stretches(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndar
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                          anchor: int = 20, sketch_bits: int = 27, bucket_blocks: int = 1 << 21) -> DataFrame:
+                          anchor: int = 20, sketch_bits: int = 27, bucket_blocks: int = 1 << 21,
+                          group_blocks: int = 1 << 14) -> DataFrame:
     """Every row with its remaining bytes.
 
     Returns ``rest`` (a struct of all columns but the text), ``kept`` (binary, as
@@ -182,7 +208,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     (stretches removed). A null text counts as empty. Rows with a null id count as
     the latest, and rows with equal ids as one document, which takes nothing from
     itself. The sketch takes ``2 ** (sketch_bits - 2)`` bytes of each worker
-    whatever the input.
+    whatever the input. Blocks around one anchor are sorted in one group up to about
+    ``group_blocks`` of them; beyond, their windows travel alone.
     """
     def blocks_of(part: scan.Slice):
         return scan.find_blocks(scan.PrefixHash.of_bytes(part.data), part.offsets, length, anchor)
@@ -191,7 +218,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for part in scan.slices(batch.column(0), _SLICE):
             yield blocks_of(part)[3:5]
 
-    bitmaps, total = sketch.varied_cells(docs.select(text_col), all_blocks, sketch_bits)
+    bitmaps, total = sketch.varied_cells(docs.select(text_col), all_blocks, sketch_bits, group_blocks)
     buckets = max(16, -(-total // bucket_blocks))
     text_buckets = 4 * buckets  # blocks with their bytes weigh more
 
@@ -245,7 +272,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         """Blocks by their anchor, and below zero the single windows of those with a frequent one."""
         places, data, hot = first_seen.merge(held), np.concatenate(texts), np.concatenate(frequent)
         start = np.cumsum(places.size) - places.size
-        for bucket, row in packed(places.take(np.flatnonzero(~hot)), start[~hot], data):
+        for bucket, row in packed(places.take(np.flatnonzero(~hot)), start[~hot], data, named=False):
             yield row | {"bucket": bucket}
         if not hot.any():
             return
@@ -262,23 +289,27 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for bucket, row in packed(windows.take(np.flatnonzero(~late)), at[~late], data):
             yield row | {"bucket": -1 - bucket}
 
-    def packed(places, start, data):
-        for bucket, index in first_seen.split(places, (places.mark % np.uint64(text_buckets)).astype(np.int32), text_buckets):
+    def packed(places, start, data, named=True):
+        """Places and their bytes for each bucket; anchors need no name there, as the bytes hold them."""
+        home = (places.mark % np.uint64(text_buckets)).astype(np.int32)
+        places = places if named else places._replace(mark=np.zeros_like(places.mark))
+        for bucket, index in first_seen.split(places, home, text_buckets):
             yield bucket, first_seen.pack(bucket, places.take(index)) | {"texts": _stretches(data, start[index], places.size[index]).tobytes()}
 
     def sort_bucket(table):
+        table = _expand(table)
         return _window_runs(table, length, buckets) if table["bucket"][0].as_py() < 0 else _suffix_runs(table, length, anchor, buckets)
 
     keyed = docs.select(tables.others(docs, text_col).alias("rest"), F.col(text_col).alias("text"),
                         F.col(id_col).cast("long").alias("order"), tables.row_key(id_col, text_col).alias("row_key"))
     copied = first_seen.find_runs(
         keyed.select("order", "row_key", "text").mapInArrow(
-            lambda batches: first_seen.batches_of(whole_blocks(batches), first_seen.ARROW_PLACES), first_seen.PLACE_SCHEMA),
-        lambda table: first_seen.report_later(table, buckets, inside=False))
+            lambda batches: first_seen.batches_of(_squeeze(whole_blocks(batches)), first_seen.ARROW_PLACES), first_seen.PLACE_SCHEMA),
+        lambda table: first_seen.report_later(_expand(table), buckets, inside=False))
     # both uses of this join read all its columns, so Spark shuffles the texts once
     known = keyed.join(copied, "row_key", "left")
     sorted_runs = first_seen.find_runs(
-        known.mapInArrow(lambda batches: first_seen.batches_of(different_blocks(batches), _SCHEMA),
+        known.mapInArrow(lambda batches: first_seen.batches_of(_squeeze(different_blocks(batches)), _SCHEMA),
                          first_seen.PLACE_SCHEMA + ", texts binary"),
         sort_bucket)
     joined = known.join(sorted_runs.withColumnRenamed("runs", "sorted_runs"), "row_key", "left")

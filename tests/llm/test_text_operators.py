@@ -90,7 +90,7 @@ def test_a_frequent_line_in_different_texts_fills_no_single_bucket(spark, monkey
 
     monkeypatch.setattr(suffix_dedup.first_seen, "find_runs", watched)
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
-    got = {r["rest"]["doc_id"]: bytes(r["kept"]).decode() for r in suffix_dedup.remove_repeated_bytes(frame).collect()}
+    got = {r["rest"]["doc_id"]: bytes(r["kept"]).decode() for r in suffix_dedup.remove_repeated_bytes(frame, group_blocks=4096).collect()}
     first: dict[str, int] = {}
     for n, own in enumerate(texts):
         gone = {j for k in range(len(own) - 49) if first.setdefault(own[k:k + 50], n) < n for j in range(k, k + 50)}
