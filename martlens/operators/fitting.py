@@ -102,7 +102,8 @@ def minimise_penalised(table: DataFrame, loglik: LogLik, columns: Sequence[str],
                        ) -> tuple[np.ndarray, float]:
     """Minimise -mean loglik(theta) + penalty * sum(theta**2) over theta > 0.
 
-    Works on log(theta). Returns (theta, objective); raises if it has not converged after ``max_iter`` steps.
+    Works on log(theta). Returns (theta, objective); raises if it has not
+    converged after ``max_iter`` steps or finds no better point while the slope is not zero.
     """
     def objective(log_params: np.ndarray) -> np.ndarray:
         params = np.exp(np.atleast_2d(log_params))
@@ -136,6 +137,8 @@ def minimise_penalised(table: DataFrame, loglik: LogLik, columns: Sequence[str],
                 break
             h = h / 2
             if h < 1e-7:
+                if np.linalg.norm(g) > 1e-5:
+                    raise RuntimeError("the fit is stuck where the objective still slopes")
                 break
             continue
         improvement = current - values[best]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from martlens.functions import clv_models
-from martlens.operators.fitting import batched_mean_loglik
+from martlens.operators.fitting import batched_mean_loglik, minimise_penalised
 from martlens.plans import lifetime, reference_sql
 from tests.compare import assert_same, duck
 
@@ -72,6 +72,14 @@ def test_bgnbd_fit_recovers_simulated_parameters(spark):
     assert fit["b"] == pytest.approx(b, rel=0.35)
 
 
+def test_a_stuck_fit_is_no_result(spark):
+    """At a kink no step helps, though the slope beside it is not zero."""
+    frame = spark.createDataFrame([(0.0, 1.0)], "x double, w double")
+    kink = lambda theta, data: data["x"] - max(3 * (theta[0] - 1), 1 - theta[0])
+    with pytest.raises(RuntimeError, match="stuck"):
+        minimise_penalised(frame, kink, ["x"], start=[1.0], penalty=0.0)
+
+
 def test_fit_is_a_local_minimum(spark, root):
     data = lifetime.LifetimeData(spark, os.path.join(root, "sf0.001"))
     fit = data.gamma_gamma()
