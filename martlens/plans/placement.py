@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.plans.features import feature_store
 from martlens.plans.preprocessing import (CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES,
                                           apply_preprocessing, fit_preprocessing)
-from martlens.plans.segments import _fit_best_kmeans, assign_clusters, name_segments
+from martlens.plans.segments import assign_clusters, fit_best_kmeans, name_segments
 from martlens.session import materialize, tables_dir
 from martlens.sources.versioned import VersionedTable
 
@@ -29,7 +28,7 @@ def fit_segments(known: DataFrame, target: VersionedTable, k: int = 6, restarts:
     """Fit scaling and segments on known customers and save them; returns the known customers placed."""
     preprocessing = fit_preprocessing(known).checkpoint()
     matrix = apply_preprocessing(known, preprocessing).checkpoint()
-    model = _fit_best_kmeans(matrix.select(KEY, array_to_vector("features").alias("vec")), k, range(1, restarts + 1), 300)
+    model = fit_best_kmeans(matrix, k, range(1, restarts + 1), 300)
     clusters = assign_clusters(model, matrix)
     named = name_segments(clusters, known, k).join(matrix, KEY).checkpoint()
     size = len(NUMERIC_FEATURES) + len(CATEGORICAL_FEATURES)
