@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from martlens.plans.model import _blocked_knn, oversample_minority
+from martlens.operators import metrics
+from martlens.plans.model import (_blocked_knn, fit_gbt, leaf_values, oversample_minority,
+                                  round_average_precision, round_losses, tree_table)
 
 
 def _brute_knn(x: np.ndarray, k: int) -> set:
@@ -56,3 +58,24 @@ def test_oversample_balances_and_interpolates(spark):
     assert sorted((r.synthetic_index, tuple(r.features)) for r in again.collect()) == \
         sorted((r.synthetic_index, tuple(r.features)) for r in synth)
     assert train.where(F.col("label") == 1.0).count() + len(synth) == 40
+
+
+def test_rounds_are_judged_exactly_in_slices(spark, tmp_path):
+    """Few rows travel for each round, and losses and precision equal those of the whole model."""
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 9, size=(600, 3)).astype(float)
+    label = (x[:, 0] + rng.normal(0, 3, 600) > 6).astype(float)
+    frame = spark.createDataFrame([(float(y), 1.0, [float(v) for v in row]) for y, row in zip(label, x)],
+                                  "label double, weight double, f array<double>") \
+        .select("label", "weight", array_to_vector("f").alias("features")).repartition(3).persist()
+    model = fit_gbt(frame, {"maxIter": 6, "maxDepth": 3})
+    model.write().overwrite().save(str(tmp_path / "model"))
+    trees, weights = tree_table(str(tmp_path / "model"), spark)
+    np.testing.assert_allclose(round_losses(frame, trees, weights), model.evaluateEachIteration(frame))
+    margins = np.cumsum([w * leaf_values(t, x) for t, w in zip(trees, weights)], axis=0)
+    for slice_rows in (50, 1 << 20):
+        found = round_average_precision(frame, trees, weights, slice_rows)
+        for margin, ap in list(zip(margins, found, strict=True))[::5]:
+            rows = spark.createDataFrame([(float(y), float(m)) for y, m in zip(label, margin)], "label double, score double")
+            assert abs(metrics.average_precision(rows).first()["ap"] - ap) < 1e-12
+    assert round_average_precision(frame.where("label = 0"), trees, weights) == [None] * len(trees)
