@@ -77,6 +77,13 @@ def test_repeated_bytes_are_cut_from_later_documents(docs, nothing):
     assert suffix_dedup.remove_repeated_bytes(nothing).count() == 0
 
 
+@pytest.mark.parametrize("blocks", [10_000, 33_000_000, 400_000_000])
+def test_blocks_of_any_corpus_are_sorted_in_buckets_that_fit_a_task(blocks):
+    buckets, sorting = suffix_dedup.bucket_counts(blocks, 1 << 21)
+    assert blocks / buckets <= 1 << 21
+    assert blocks / sorting <= 1 << 17
+
+
 def test_a_frequent_line_in_different_texts_fills_no_single_bucket(spark, monkeypatch):
     """The line and the texts around it are made up for the test."""
     random.seed(6)
