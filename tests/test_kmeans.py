@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 
@@ -29,6 +31,21 @@ def test_all_starts_share_their_passes_and_settle(spark, monkeypatch):
             np.testing.assert_allclose(fit.cost, apart.min(axis=1).sum())
 
 
+def test_starts_are_chosen_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+
+    class Meeting(kmeans.KMeans):
+        def fit(self, dataset):
+            together.wait()
+            return super().fit(dataset)
+
+    vectors = _vectors(spark, np.random.default_rng(5).normal(size=(200, 3)))
+    alone = kmeans.KMeans(k=3, seed=2, maxIter=0, featuresCol="vec", initMode="k-means||").fit(vectors).clusterCenters()
+    monkeypatch.setattr(kmeans, "KMeans", Meeting)
+    fits = kmeans.fit_all(vectors, [3], [1, 2], 0)[3]
+    np.testing.assert_array_equal(fits[1].centres, alone)
+
+
 def test_model_places_rows_at_their_nearest_centre(spark):
     vectors = _vectors(spark, [[0.0, 0.0], [9.0, 9.0]])
     model = kmeans.as_model(vectors, np.array([[8.0, 8.0], [1.0, 1.0]]))
