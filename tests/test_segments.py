@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from martlens.operators.dbscan import dbscan, dbscan_sweep
+from martlens.operators.dbscan import _blocks, dbscan, dbscan_sweep
 from martlens.plans import segments
 
 
@@ -57,6 +57,19 @@ def test_dbscan_matches_brute_force(spark):
     assert sweep[0.4]["noise_pct"] == pytest.approx(100.0 * (labels == -1).mean())
 
 
+def test_neighbouring_blocks_are_compared_once(spark):
+    """Each point is packed in one block, and every two near points meet in exactly one pair of blocks."""
+    x = np.random.default_rng(6).normal(size=(500, 3))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    blocks, pairs = _blocks(points, "v", 0.5, 2, 16)
+    block_of = {i: r["b"] for r in blocks.collect() for i in r["ids"]}
+    assert sorted(block_of) == list(range(500)) and blocks.count() > 500 / 16
+    met = [(r["b"], r["other"]) for r in pairs.collect()]
+    assert len(met) == len(set(met)) and all(b <= other for b, other in met)
+    near = np.argwhere(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2) <= 0.25)
+    assert {tuple(sorted((block_of[i], block_of[j]))) for i, j in near.tolist()} <= set(met)
+
+
 @pytest.fixture(scope="module")
 def seg(spark, root):
     return segments.Segmentation(spark, os.path.join(root, "sf0.001"))
